@@ -327,3 +327,12 @@ def approx_vertex_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimate.unionByName(edge_count, allowMissingColumns=True).agg(
         F.max("pages_estimate").alias("pages_estimate"), F.max("edges").alias("edges")
     )
+
+
+def save_graph_tables(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store vertices, edges, adjacency, ids, matrix, dangling and ranks; count each loaded table."""
+    from cirrus.plans.graph_jobs import save_graph_tables_job
+
+    g = link_graph(spark, tables_dir)
+    target = path or storage.shared_work_dir(spark, "graph-tables")
+    return save_graph_tables_job(spark, g.vertices, g.edges, target)
