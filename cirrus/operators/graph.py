@@ -10,8 +10,8 @@ Plan per round: the weighted edges ``(src, dst, w)`` are computed once, hash-par
 persisted; the ranks are hash-partitioned on page with the same partition count, so joining them
 to the edges moves no edge rows. Only the inflow, combined per task before the shuffle, crosses the
 network. Each round's ranks are checkpointed to the session's checkpoint folder, which cuts the
-lineage and survives executor loss. The dangling mass is a single number that travels to the
-Spark driver once per round.
+lineage and survives executor loss. The dangling mass is a single number, gathered while the round
+is written and handed to the next round as a literal.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 ALPHA = 0.15
@@ -100,60 +100,86 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 class RankGraph:
     """The loop invariants of PageRank: vertices with a dangling flag and the weighted edges.
 
-    Both are hash-partitioned on the page with the same partition count and persisted (memory, then
-    disk), so every round's join with the edges is a co-partitioned join.
+    Both are hash-partitioned on the page with the same partition count, sorted within partitions and
+    persisted (memory, then disk). Each round's ranks come out of a sort-merge join on the page and
+    are checkpointed with that partitioning and order, so joining them to the edges needs neither a
+    shuffle nor a sort: only the per-task inflow sums are shuffled.
     """
 
+    key = "page"
+
     def __init__(self, vertices: DataFrame, edges: DataFrame, partitions: int | None = None):
         self.partitions = _partition_count(vertices, partitions)
         degrees = out_degrees(edges)
         nodes = vertices.join(degrees, vertices["page"] == degrees["src"], "left").select(
             vertices["page"], F.col("out_degree").isNull().alias("dangling")
         )
-        self.nodes = nodes.repartition(self.partitions, "page").persist(StorageLevel.MEMORY_AND_DISK)
+        self.nodes = (
+            nodes.repartition(self.partitions, "page")
+            .sortWithinPartitions("page")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         self.weighted = (
-            weighted_edges(edges).repartition(self.partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            weighted_edges(edges)
+            .repartition(self.partitions, "src")
+            .sortWithinPartitions("src")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.n = self.nodes.count()
+        counts = self.nodes.agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), F.lit(1))).alias("d")
+        ).first()
+        self.n = int(counts["n"])
+        self.start_mass = counts["d"] / self.n if self.n else 0.0
 
     def uniform(self) -> DataFrame:
         """(page, dangling, rank) at the uniform start."""
         return self.nodes.select("page", "dangling", F.lit(1.0 / self.n).alias("rank"))
 
-    def mass(self, ranks: DataFrame) -> float:
-        row = ranks.filter(F.col("dangling")).agg(F.sum("rank").alias("m")).first()
-        return float(row["m"]) if row is not None and row["m"] is not None else 0.0
-
-    def step(self, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:
-        """One round, from (page, dangling, rank) to the same columns."""
-        mass = self.mass(ranks)
-        inflow = rank_inflow(ranks.select("page", "rank"), self.weighted)
-        joined = self.nodes.join(inflow, "page", "left")
+    def step(self, ranks: DataFrame, mass: float, alpha: float = ALPHA) -> DataFrame:
+        """One round, from (page, dangling, rank) to the same columns, given the dangling mass."""
+        joined = ranks.select("page", "rank").join(self.weighted.hint("merge"), F.col("page") == F.col("src"))
+        inflow = joined.groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+        new = self.nodes.join(inflow.hint("merge"), "page", "left")
         rank = F.lit(alpha / self.n) + F.lit(1.0 - alpha) * (
             F.lit(mass / self.n) + F.coalesce(F.col("inflow"), F.lit(0.0))
         )
-        return joined.select("page", "dangling", rank.alias("rank"))
+        return new.select("page", "dangling", rank.alias("rank"))
 
     def release(self) -> None:
         self.nodes.unpersist()
         self.weighted.unpersist()
 
 
+def held_mass(ranks: DataFrame) -> float:
+    """The total rank of the dangling rows of (…, dangling, rank), by one aggregate."""
+    row = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("m")).first()
+    return float(row["m"]) if row["m"] is not None else 0.0
+
+
 def iterate(
-    start: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    model,
+    ranks: DataFrame,
+    mass: float,
     rounds: int,
-    on_round: Callable[[int, DataFrame], DataFrame] | None = None,
+    alpha: float = ALPHA,
+    first_round: int = 1,
+    store: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Apply `step` `rounds` times, materializing each round.
+    """Run rounds ``first_round..rounds`` of `model.step`, materializing each round.
 
-    `on_round(k, ranks)` stores round k and returns the stored ranks; by default each round is
-    checkpointed reliably to ``spark.checkpoint.dir``.
+    The dangling mass of the new ranks is gathered while the round is materialized
+    (``DataFrame.observe``), so a round costs one Spark job. `store(k, ranks)` materializes round
+    k and returns the stored ranks; by default each round is checkpointed reliably to
+    ``spark.checkpoint.dir``, which cuts the lineage and survives executor loss.
     """
-    ranks = start
-    for k in range(1, rounds + 1):
-        ranks = step(ranks)
-        ranks = on_round(k, ranks) if on_round is not None else ranks.checkpoint(eager=True)
+    for k in range(first_round, rounds + 1):
+        observation = Observation(f"dangling-mass-{k}")
+        new = model.step(ranks, mass, alpha).observe(
+            observation, F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")
+        )
+        ranks = store(k, new) if store is not None else new.checkpoint(eager=True)
+        got = observation.get.get("mass")
+        mass = float(got) if got is not None else 0.0
     return ranks
 
 
@@ -166,7 +192,7 @@ def pagerank(
 ) -> DataFrame:
     """(page, rank) for every vertex after exactly `rounds` rounds."""
     graph = RankGraph(vertices, edges, partitions)
-    ranks = iterate(graph.uniform(), lambda r: graph.step(r, alpha), rounds)
+    ranks = iterate(graph, graph.uniform(), graph.start_mass, rounds, alpha)
     return ranks.select("page", "rank")
 
 
@@ -181,21 +207,32 @@ def pagerank_until_converged(
     """(page, rank, rounds): iterate until the largest relative change of a round is below `tolerance`.
 
     The update contracts by (1 - alpha) per round, so a change below `tolerance` bounds the distance
-    to the fixed point by about tolerance * (1 - alpha) / alpha relative.
+    to the fixed point by about tolerance * (1 - alpha) / alpha relative. The change is gathered
+    with the round itself, by a co-partitioned join of the old and new ranks.
     """
     graph = RankGraph(vertices, edges, partitions)
     ranks = graph.uniform().checkpoint(eager=True)
+    mass = graph.start_mass
     rounds = 0
     while rounds < max_rounds:
-        new = graph.step(ranks, alpha).checkpoint(eager=True)
-        rounds += 1
-        change = (
-            new.alias("a")
-            .join(ranks.alias("b"), "page")
-            .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank")).alias("d"))
-            .first()["d"]
+        observation = Observation(f"change-{rounds}")
+        step = graph.step(ranks, mass, alpha)
+        previous = ranks.select("page", F.col("rank").alias("previous"))
+        change = F.abs(F.col("rank") - F.col("previous")) / F.col("rank")
+        new = (
+            step.join(previous.hint("merge"), "page")
+            .observe(
+                observation,
+                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
+                F.max(change).alias("change"),
+            )
+            .select("page", "dangling", "rank")
+            .checkpoint(eager=True)
         )
+        rounds += 1
+        metrics = observation.get
+        mass = float(metrics["mass"]) if metrics.get("mass") is not None else 0.0
         ranks = new
-        if change is None or change < tolerance:
+        if metrics.get("change") is None or metrics["change"] < tolerance:
             break
     return ranks.select("page", "rank", F.lit(rounds).cast("int").alias("rounds"))

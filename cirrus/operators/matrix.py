@@ -118,9 +118,10 @@ def matvec_by_column(matrix: DataFrame, vector: DataFrame, default: float = 0.0)
 class MatrixRank:
     """PageRank over ids: the matrix, the ids with a dangling flag, and the product layout.
 
-    ``layout="row"`` keeps the matrix partitioned on i and broadcasts the rank vector when its size
-    allows; ``layout="column"`` keeps the matrix partitioned on j, co-partitioned with the rank
-    vector, and shuffles only the combined partial products.
+    ``layout="row"`` keeps the matrix partitioned on i and copies the rank vector to every task when
+    its size allows, so a round shuffles nothing but the new ranks' join with the ids;
+    ``layout="column"`` keeps the matrix partitioned and sorted on j, co-partitioned with the rank
+    vector, and shuffles only the per-task partial row sums.
     """
 
     def __init__(self, ids: DataFrame, matrix: DataFrame, layout: str = "row", partitions: int | None = None):
@@ -132,28 +133,35 @@ class MatrixRank:
         nodes = ids.select("id").join(dangling, "id", "left").select(
             "id", F.coalesce(F.col("dangling"), F.lit(False)).alias("dangling")
         )
-        self.nodes = nodes.repartition(self.partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
-        self.n = self.nodes.count()
-        key = "i" if layout == "row" else "j"
+        self.nodes = (
+            nodes.repartition(self.partitions, "id").sortWithinPartitions("id").persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        counts = self.nodes.agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), F.lit(1))).alias("d")
+        ).first()
+        self.n = int(counts["n"])
+        self.start_mass = counts["d"] / self.n if self.n else 0.0
         self.layout = "row" if layout == "row" and fits_broadcast(self.n) else "column"
-        if self.layout != layout:
-            key = "j"
-        self.matrix = matrix.select("i", "j", "w").repartition(self.partitions, key).persist(
-            StorageLevel.MEMORY_AND_DISK
+        key = "i" if self.layout == "row" else "j"
+        self.matrix = (
+            matrix.select("i", "j", "w")
+            .repartition(self.partitions, key)
+            .sortWithinPartitions(key)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
     def uniform(self) -> DataFrame:
         return self.nodes.select("id", "dangling", F.lit(1.0 / self.n).alias("rank"))
 
-    def step(self, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:
-        row = ranks.filter(F.col("dangling")).agg(F.sum("rank").alias("m")).first()
-        mass = float(row["m"]) if row is not None and row["m"] is not None else 0.0
+    def step(self, ranks: DataFrame, mass: float, alpha: float = ALPHA) -> DataFrame:
         vector = ranks.select("id", F.col("rank").alias("x"))
         if self.layout == "row":
             y = matvec_by_row(self.matrix, vector, self.n)
         else:
-            y = matvec_by_column(self.matrix, vector)
-        joined = self.nodes.join(y.withColumnRenamed("i", "id"), "id", "left")
+            x = vector.select(F.col("id").alias("j"), "x")
+            product = self.matrix.join(x.hint("merge"), "j").select("i", (F.col("w") * F.col("x")).alias("p"))
+            y = product.groupBy("i").agg(F.sum("p").alias("y"))
+        joined = self.nodes.join(y.withColumnRenamed("i", "id").hint("merge"), "id", "left")
         rank = F.lit(alpha / self.n) + F.lit(1.0 - alpha) * (F.lit(mass / self.n) + F.coalesce(F.col("y"), F.lit(0.0)))
         return joined.select("id", "dangling", rank.alias("rank"))
 
@@ -172,7 +180,7 @@ def pagerank_by_matrix(
 ) -> DataFrame:
     """(id, rank) for every id after exactly `rounds` rounds."""
     model = MatrixRank(ids, matrix, layout, partitions)
-    ranks = iterate(model.uniform(), lambda r: model.step(r, alpha), rounds)
+    ranks = iterate(model, model.uniform(), model.start_mass, rounds, alpha)
     return ranks.select("id", "rank")
 
 

@@ -30,29 +30,38 @@ def _carried(lines: DataFrame, line_col: str, keep: Sequence[str] | None) -> lis
     return [c for c in lines.columns if c != line_col]
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, ",", -1)
+def _field(line: Column, k: int) -> Column:
+    """Field k (0-based) of a comma-separated line, untrimmed; the last field when there are fewer.
 
+    ``substring_index`` works on the UTF-8 bytes directly, with no regex and no copy of the line.
+    """
+    return F.substring_index(F.substring_index(line, ",", k + 1), ",", -1)
+
+
+def _has_fields(line: Column, n: int) -> Column:
+    """True when the line has at least `n` comma-separated fields (n - 1 commas)."""
+    return F.length(F.substring_index(line, ",", n - 1)) < F.length(line)
 
-def _readable(fields: Column) -> Column:
-    return (F.size(fields) >= 4) & is_decimal(trim_control(F.get(fields, 3)))
 
+def _readable(line: Column) -> Column:
+    return _has_fields(line, 4) & is_decimal(trim_control(_field(line, 3)))
 
-def _reject_reason(fields: Column) -> Column:
+
+def _reject_reason(line: Column) -> Column:
     return (
-        F.when(F.size(fields) < 4, F.lit("too_few_fields"))
-        .when(~is_decimal(trim_control(F.get(fields, 3))), F.lit("bad_value"))
+        F.when(~_has_fields(line, 4), F.lit("too_few_fields"))
+        .when(~is_decimal(trim_control(_field(line, 3))), F.lit("bad_value"))
     )
 
 
 def line_is_readable(line: Column) -> Column:
     """True when a raw line has at least four fields and a decimal field 3."""
-    return _readable(_fields(line))
+    return _readable(line)
 
 
 def line_year(line: Column) -> Column:
     """The year of a raw line's date field: its first four characters when they are digits."""
-    year_text = F.substring(trim_control(F.get(_fields(line), 1)), 1, 4)
+    year_text = F.substring(trim_control(_field(line, 1)), 1, 4)
     return F.when(year_text.rlike("^[0-9]{4}$"), year_text.cast("int"))
 
 
@@ -77,10 +86,10 @@ def parse_readings(
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
     carried = _carried(lines, line_col, keep)
-    fields = _fields(F.col(line_col))
-    date_text = trim_control(F.get(fields, 1))
+    line = F.col(line_col)
+    date_text = trim_control(_field(line, 1))
     year_text = F.substring(date_text, 1, 4)
-    readable = _readable(fields)
+    readable = _readable(line)
     if on_error == "drop":
         kept = lines.filter(readable)
     else:
@@ -90,11 +99,11 @@ def parse_readings(
         kept = lines.filter(F.when(readable, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
     return kept.select(
         *carried,
-        trim_control(F.get(fields, 0)).alias("station_id"),
+        trim_control(_field(line, 0)).alias("station_id"),
         F.when(date_text.rlike("^[0-9]{8}$"), F.try_to_date(date_text, "yyyyMMdd")).alias("obs_date"),
         F.when(year_text.rlike("^[0-9]{4}$"), year_text.cast("int")).alias("year"),
-        F.upper(trim_control(F.get(fields, 2))).alias("element"),
-        trim_control(F.get(fields, 3)).cast("double").alias("value"),
+        F.upper(trim_control(_field(line, 2))).alias("element"),
+        trim_control(_field(line, 3)).cast("double").alias("value"),
     )
 
 
@@ -105,10 +114,8 @@ def reading_rejects(lines: DataFrame, line_col: str = "line", keep: Sequence[str
     (field 3 is not a decimal number). Readings and rejects together cover every line once.
     """
     carried = _carried(lines, line_col, keep)
-    fields = _fields(F.col(line_col))
-    return lines.filter(~_readable(fields)).select(
-        *carried, F.col(line_col), _reject_reason(fields).alias("reason")
-    )
+    line = F.col(line_col)
+    return lines.filter(~_readable(line)).select(*carried, line, _reject_reason(line).alias("reason"))
 
 
 def filter_elements(readings: DataFrame, elements: Iterable[str] = TEMPERATURE_ELEMENTS) -> DataFrame:

@@ -180,15 +180,21 @@ def pagerank_restartable_job(
     graph = G.RankGraph(vertices, edges)
     finished = [k for k in _finished_rounds(spark, rounds_root) if k <= rounds]
     last = finished[-1] if finished else 0
-    ranks = spark.read.parquet(f"{rounds_root}/round={last}") if last else graph.uniform()
-    done_now = 0
-    for k in range(last + 1, rounds + 1):
-        if stop_after is not None and done_now >= stop_after:
-            graph.release()
-            return None
-        graph.step(ranks, alpha).write.mode("overwrite").parquet(f"{rounds_root}/round={k}")
-        ranks = spark.read.parquet(f"{rounds_root}/round={k}")
-        done_now += 1
+    if last:
+        ranks = spark.read.parquet(f"{rounds_root}/round={last}")
+        mass = G.held_mass(ranks)
+    else:
+        ranks, mass = graph.uniform(), graph.start_mass
+    final = rounds if stop_after is None else min(rounds, last + stop_after)
+
+    def store(k: int, new: DataFrame) -> DataFrame:
+        new.write.mode("overwrite").parquet(f"{rounds_root}/round={k}")
+        return spark.read.parquet(f"{rounds_root}/round={k}")
+
+    ranks = G.iterate(graph, ranks, mass, final, alpha, first_round=last + 1, store=store)
+    if final < rounds:
+        graph.release()
+        return None
     ranks.select("page", "rank").write.mode("overwrite").parquet(f"{root}/ranks")
     graph.release()
     return spark.read.parquet(f"{root}/ranks")
