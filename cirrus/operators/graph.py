@@ -9,8 +9,8 @@ PageRank, with N vertices, out(u) edges leaving u and teleport probability alpha
 Plan per round: the weighted edges ``(src, dst, w)`` are computed once, hash-partitioned on src and
 persisted; the ranks are hash-partitioned on page with the same partition count, so joining them
 to the edges moves no edge rows. Only the inflow, combined per task before the shuffle, crosses the
-network. Each round's ranks are checkpointed to the session's checkpoint folder, which cuts the
-lineage and survives executor loss. The dangling mass is a single number, gathered while the round
+network. Each round's ranks are written as Parquet under the session's checkpoint folder and read
+back, which cuts the lineage, keeps size estimates true and survives executor loss. The dangling mass is a single number, gathered while the round
 is written and handed to the next round as a literal.
 """
 
@@ -101,9 +101,8 @@ class RankGraph:
     """The loop invariants of PageRank: vertices with a dangling flag and the weighted edges.
 
     Both are hash-partitioned on the page with the same partition count, sorted within partitions and
-    persisted (memory, then disk). Each round's ranks come out of a sort-merge join on the page and
-    are checkpointed with that partitioning and order, so joining them to the edges needs neither a
-    shuffle nor a sort: only the per-task inflow sums are shuffled.
+    persisted (memory, then disk), so the edges are never shuffled or sorted again: a round moves
+    one rank row per page to the edges' partitions and shuffles the per-task inflow sums.
     """
 
     key = "page"
@@ -156,6 +155,33 @@ def held_mass(ranks: DataFrame) -> float:
     return float(row["m"]) if row["m"] is not None else 0.0
 
 
+class RoundFiles:
+    """Materializes each round as Parquet in a fresh folder under ``spark.checkpoint.dir``.
+
+    Reading a round back cuts the lineage and gives the planner the true size of the ranks. A
+    checkpointed DataFrame instead inherits size estimates that multiply round after round, until
+    planning fails. Rounds older than the previous one are removed as the loop moves on; the folder
+    holds nothing but what this run wrote.
+    """
+
+    def __init__(self, spark, purpose: str = "rank-rounds", keep: int = 2):
+        from cirrus.sources import storage
+
+        self._storage = storage
+        self.spark = spark
+        self.root = storage.shared_work_dir(spark, purpose)
+        self.keep = keep
+        self.written: list[str] = []
+
+    def __call__(self, k: int, ranks: DataFrame) -> DataFrame:
+        path = f"{self.root}/round={k}"
+        ranks.write.mode("overwrite").parquet(path)
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            self._storage.delete_own(self.spark, self.written.pop(0))
+        return self.spark.read.parquet(path)
+
+
 def iterate(
     model,
     ranks: DataFrame,
@@ -167,17 +193,18 @@ def iterate(
 ) -> DataFrame:
     """Run rounds ``first_round..rounds`` of `model.step`, materializing each round.
 
-    The dangling mass of the new ranks is gathered while the round is materialized
-    (``DataFrame.observe``), so a round costs one Spark job. `store(k, ranks)` materializes round
-    k and returns the stored ranks; by default each round is checkpointed reliably to
-    ``spark.checkpoint.dir``, which cuts the lineage and survives executor loss.
+    The dangling mass of the new ranks is gathered while the round is written
+    (``DataFrame.observe``), so a round costs one Spark job. `store(k, ranks)` writes round k and
+    returns it read back; the default is :class:`RoundFiles`, in the shared checkpoint folder, so a
+    lost executor costs at most the current round.
     """
+    store = store or RoundFiles(ranks.sparkSession)
     for k in range(first_round, rounds + 1):
         observation = Observation(f"dangling-mass-{k}")
         new = model.step(ranks, mass, alpha).observe(
             observation, F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")
         )
-        ranks = store(k, new) if store is not None else new.checkpoint(eager=True)
+        ranks = store(k, new)
         got = observation.get.get("mass")
         mass = float(got) if got is not None else 0.0
     return ranks
@@ -211,7 +238,8 @@ def pagerank_until_converged(
     with the round itself, by a co-partitioned join of the old and new ranks.
     """
     graph = RankGraph(vertices, edges, partitions)
-    ranks = graph.uniform().checkpoint(eager=True)
+    store = RoundFiles(vertices.sparkSession, "converging-rounds")
+    ranks = store(0, graph.uniform())
     mass = graph.start_mass
     rounds = 0
     while rounds < max_rounds:
@@ -219,16 +247,12 @@ def pagerank_until_converged(
         step = graph.step(ranks, mass, alpha)
         previous = ranks.select("page", F.col("rank").alias("previous"))
         change = F.abs(F.col("rank") - F.col("previous")) / F.col("rank")
-        new = (
-            step.join(previous.hint("merge"), "page")
-            .observe(
-                observation,
-                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
-                F.max(change).alias("change"),
-            )
-            .select("page", "dangling", "rank")
-            .checkpoint(eager=True)
+        joined = step.join(previous, "page").observe(
+            observation,
+            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
+            F.max(change).alias("change"),
         )
+        new = store(rounds + 1, joined.select("page", "dangling", "rank"))
         rounds += 1
         metrics = observation.get
         mass = float(metrics["mass"]) if metrics.get("mass") is not None else 0.0

@@ -70,12 +70,27 @@ def _harvest_batches(container_id: str, carried: list[str]):
     return run
 
 
+def spread_for_parsing(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the pages over at least `min_partitions` tasks (default: the cluster's cores)
+    when the input has fewer partitions.
+
+    XML parsing costs far more CPU per byte than scanning. A small input read as one or two splits
+    would otherwise parse on one or two cores; a large input already has many balanced splits and
+    is left as it is.
+    """
+    wanted = min_partitions or pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < wanted:
+        return pages.repartition(wanted)
+    return pages
+
+
 def extract_links(pages: DataFrame, container_id: str = CONTAINER_ID) -> DataFrame:
     """Add well_formed and hrefs (NULL when not well-formed) to (..., page, html); html is dropped.
 
     Runs expat on each page inside ``mapInArrow``. The batch size in bytes is bounded by
     ``spark.sql.execution.arrow.maxBytesPerBatch``, which keeps very long pages from filling a worker.
     """
+    pages = spread_for_parsing(pages)
     carried = _carried(pages, ["html"])
     fields = [f for f in pages.schema.fields if f.name in carried]
     schema = T.StructType(

@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job created in this run (never a path given by a user)."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file at `path`, replacing it if present."""
     fs, p = _fs_and_path(spark, path)
