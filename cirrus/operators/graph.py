@@ -179,7 +179,7 @@ class RoundFiles:
         self.written.append(path)
         while len(self.written) > self.keep:
             self._storage.delete_own(self.spark, self.written.pop(0))
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(ranks.schema).parquet(path)
 
 
 def iterate(
