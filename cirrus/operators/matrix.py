@@ -49,11 +49,35 @@ def dense_ids(vertices: DataFrame, partitions: int | None = None) -> DataFrame:
     return tagged.join(F.broadcast(offsets), "part").select("page", (F.col("offset") + local).alias("id"))
 
 
-def encode_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """(src_id, dst_id) for every edge, repeats kept."""
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """(key, rows) for keys holding more than 1/(2 x partitions) of all rows.
+
+    There are at most 2 x partitions such keys, so the result is small enough to broadcast
+    whatever the input size. One partial aggregation finds them.
+    """
+    spark = df.sparkSession
+    parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows").alias("t")).first()["t"] or 0
+    return counts.filter(F.col("rows") > F.lit(total / (2.0 * parts)))
+
+
+def encode_edges(edges: DataFrame, ids: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(src_id, dst_id) for every edge, repeats kept.
+
+    A hub page may be the target of a large share of all edges. Edges to such hot targets are
+    encoded through a broadcast of their few ids, and only the other edges take part in the
+    shuffle join on dst, so no task receives a hub's whole in-link set. A source's edges are
+    bounded by its page, so the join on src needs no such split.
+    """
     src = ids.select(F.col("page").alias("src"), F.col("id").alias("src_id"))
     dst = ids.select(F.col("page").alias("dst"), F.col("id").alias("dst_id"))
-    return edges.select("src", "dst").join(src, "src").join(dst, "dst").select("src_id", "dst_id")
+    with_src = edges.select("src", "dst").join(src, "src")
+    hot = hot_keys(edges, "dst", partitions).select("dst")
+    hot_ids = dst.join(F.broadcast(hot), "dst")
+    hot_edges = with_src.join(F.broadcast(hot_ids), "dst")
+    cold_edges = with_src.join(F.broadcast(hot), "dst", "left_anti").join(dst.join(F.broadcast(hot), "dst", "left_anti"), "dst")
+    return hot_edges.select("src_id", "dst_id").unionByName(cold_edges.select("src_id", "dst_id"))
 
 
 def transition_matrix(encoded: DataFrame) -> DataFrame:

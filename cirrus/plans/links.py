@@ -299,8 +299,10 @@ def page_dump_audit(spark: SparkSession, tables_dir: str, audit_path: str | None
 def dump_audit(dump: DataFrame, g: LinkGraph) -> DataFrame:
     """The per-chunk audit of a dump and its parsed graph."""
     status = F.col("status")
+    # Distinct records are counted by SHA-256 digest: 64 characters move through the shuffle
+    # instead of page texts up to hundreds of kilobytes long.
     raw = dump.groupBy("dump_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("record").alias("distinct_records")
+        F.count(F.lit(1)).alias("lines"), F.countDistinct(F.sha2(F.col("record"), 256)).alias("distinct_records")
     )
     kinds = g.classified.groupBy("dump_file").agg(
         *[F.count(F.when(status == F.lit(s), F.lit(1))).alias(s) for s in ("accepted", "no_separator", "bad_name", "malformed")]

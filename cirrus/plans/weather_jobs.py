@@ -13,6 +13,12 @@ from cirrus.sources import files, reports, storage
 
 NULL_MARKER = "None"
 
+# Size bound for copying the merged-file ledger to every task.
+LEDGER_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# Estimated bytes per ledger row (one file path).
+LEDGER_ROW_BYTES = 256
+
 
 def station_tmax_report(means: DataFrame) -> DataFrame:
     """``station : mean`` lines from (station_id, mean_tmax)."""
@@ -159,6 +165,12 @@ def upsert_snapshot_job(
             raise ValueError("the store is empty; pass the initial snapshot")
         snapshot = initial_snapshot.select(*W.SUMMARY_COLUMNS)
         ledger = spark.createDataFrame([], "source_file string")
+    ledger = ledger.persist()
+    merged_files = ledger.count()
+    # The ledger holds one row per merged file. Broadcast it when it is small, so a file holding a
+    # large share of the lines is filtered where it is read; otherwise a shuffle anti-join.
+    if merged_files * LEDGER_ROW_BYTES <= LEDGER_BROADCAST_BYTES:
+        ledger = F.broadcast(ledger)
     new_lines = lines.join(ledger, "source_file", "left_anti")
     merged = W.merge_summaries(snapshot, W.summarize(W.parse_readings(new_lines)))
     new_ledger = ledger.unionByName(new_lines.select("source_file")).distinct()

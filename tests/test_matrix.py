@@ -46,3 +46,15 @@ def test_encode_edges_keeps_repeats(spark):
     folder = data_dir("sf0.01")
     g = links.link_graph(spark, folder)
     assert links.encode_edges(spark, folder).count() == g.edges.count()
+
+
+def test_encode_edges_with_a_hub_equals_plain_join(spark):
+    pages = [f"p{i}" for i in range(40)]
+    edges = [(f"p{i % 40}", "p0") for i in range(300)] + [(f"p{i}", f"p{(i * 7) % 40}") for i in range(40)]
+    edges_df = spark.createDataFrame(edges, "src string, dst string")
+    ids = M.dense_ids(spark.createDataFrame([(p,) for p in pages], "page string"))
+    hot = [r.dst for r in M.hot_keys(edges_df, "dst", partitions=4).collect()]
+    assert hot == ["p0"]
+    got = sorted(map(tuple, M.encode_edges(edges_df, ids, partitions=4).collect()))
+    id_of = {r.page: r.id for r in ids.collect()}
+    assert got == sorted((id_of[s], id_of[d]) for s, d in edges)
