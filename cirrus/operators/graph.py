@@ -260,3 +260,37 @@ def pagerank_until_converged(
         if metrics.get("change") is None or metrics["change"] < tolerance:
             break
     return ranks.select("page", "rank", F.lit(rounds).cast("int").alias("rounds"))
+
+
+def round_profile(
+    vertices: DataFrame,
+    edges: DataFrame,
+    alpha: float = ALPHA,
+    rounds: int = ROUNDS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """(round, l1_change, dangling_mass, total): how the ranks move in each of `rounds` rounds.
+
+    Every round is kept in the shared checkpoint folder, and each profile row comes from a join of
+    one round with the previous one on the page.
+    """
+    graph = RankGraph(vertices, edges, partitions)
+    store = RoundFiles(vertices.sparkSession, "profiled-rounds", keep=rounds + 1)
+    ranks = store(0, graph.uniform())
+    stored = [ranks]
+    mass = graph.start_mass
+    for k in range(1, rounds + 1):
+        ranks = iterate(graph, ranks, mass, k, alpha, first_round=k, store=store)
+        mass = held_mass(ranks)
+        stored.append(ranks)
+    profile = None
+    for k in range(1, rounds + 1):
+        before = stored[k - 1].select("page", F.col("rank").alias("before"))
+        row = stored[k].join(before, "page").agg(
+            F.lit(k).cast("int").alias("round"),
+            F.sum(F.abs(F.col("rank") - F.col("before"))).alias("l1_change"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling_mass"),
+            F.sum("rank").alias("total"),
+        )
+        profile = row if profile is None else profile.unionByName(row)
+    return profile

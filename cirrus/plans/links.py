@@ -338,3 +338,9 @@ def save_graph_tables(spark: SparkSession, tables_dir: str, path: str | None = N
     g = link_graph(spark, tables_dir)
     target = path or storage.shared_work_dir(spark, "graph-tables")
     return save_graph_tables_job(spark, g.vertices, g.edges, target)
+
+
+def pagerank_round_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round of the ten: the L1 change of the rank vector, the dangling mass and the total."""
+    g = link_graph(spark, tables_dir)
+    return G.round_profile(g.vertices, g.edges)

@@ -252,3 +252,28 @@ def weather_load_audit(spark: SparkSession, tables_dir: str, audit_path: str | N
     audit = load_audit(tables.weather_lines(spark, tables_dir))
     audit.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# DuckDB: readings behind each yearly mean.
+STATION_YEAR_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT station_id, year,
+       count(CASE WHEN element = 'TMIN' THEN value END) AS tmin_count,
+       count(CASE WHEN element = 'TMAX' THEN value END) AS tmax_count,
+       avg(CASE WHEN element = 'TMIN' THEN value END) AS mean_tmin,
+       avg(CASE WHEN element = 'TMAX' THEN value END) AS mean_tmax
+FROM temps WHERE year IS NOT NULL GROUP BY station_id, year
+"""
+
+
+def station_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: how many TMIN and TMAX readings each yearly mean rests on, with the means."""
+    readings = W.filter_elements(_readings(spark, tables_dir)).filter(F.col("year").isNotNull())
+    summary = W.summarize(readings, keys=("station_id", "year"))
+    return summary.select(
+        "station_id",
+        "year",
+        "tmin_count",
+        "tmax_count",
+        F.try_divide(F.col("tmin_sum"), F.col("tmin_count")).alias("mean_tmin"),
+        F.try_divide(F.col("tmax_sum"), F.col("tmax_count")).alias("mean_tmax"),
+    )

@@ -121,3 +121,14 @@ def test_scan_and_names_match_duckdb(spark, duck):
     for name in ["scan_page_dump", "filter_page_names"]:
         got = rows(getattr(links, name)(spark, data_dir("odd")))
         assert got == rows(duck("odd", getattr(links, name.upper() + "_SQL"))), name
+
+
+def test_round_profile(spark):
+    g = fixture_graph(spark)
+    profile = sorted(G.round_profile(g.vertices, g.edges, rounds=3).collect(), key=lambda r: r["round"])
+    assert [r["round"] for r in profile] == [1, 2, 3]
+    assert all(abs(r.total - 1.0) < 1e-12 for r in profile)
+    start = 1.0 / 7
+    expected_first = sum(abs(v[0] - start) for v in EXPECTED_ROUNDS.values())
+    assert abs(profile[0].l1_change - expected_first) < 1e-9
+    assert abs(profile[0].dangling_mass - (EXPECTED_ROUNDS["D"][0] + EXPECTED_ROUNDS["E"][0] + EXPECTED_ROUNDS["G"][0])) < 1e-9

@@ -51,3 +51,9 @@ def test_word_count_job_part_files(spark, scratch):
         assert words == sorted(words, key=lambda w: w.encode("utf-8"))
     with pytest.raises(Exception):
         text.word_count_job(spark, [folder], out, parts=2)
+
+
+def test_corpus_file_audit_matches_duckdb(spark, duck):
+    for sf in ("sf0.01", "odd"):
+        got = rows(text.corpus_file_audit(spark, data_dir(sf)))
+        assert got == rows(duck(sf, text.CORPUS_FILE_AUDIT_SQL)), sf

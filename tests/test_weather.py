@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from cirrus.operators import weather as W
 from cirrus.plans import weather, weather_jobs
-from tests.conftest import rows
+from tests.conftest import data_dir, rows
 
 # Made-up readings for the test, with dirty rows.
 FIXTURE_LINES = [
@@ -101,8 +101,6 @@ def test_summaries_merge_for_any_split(spark):
 
 def test_queries_match_duckdb(spark, duck):
     sf = "sf0.01"
-    from tests.conftest import data_dir
-
     for name in [
         "parse_readings",
         "reading_rejects",
@@ -122,8 +120,6 @@ def test_queries_match_duckdb(spark, duck):
 
 
 def test_odd_tables(spark, duck):
-    from tests.conftest import data_dir
-
     for name in ["parse_readings", "station_min_max_means", "upsert_summary_snapshot", "weather_load_audit"]:
         got = rows(getattr(weather, name)(spark, data_dir("odd")))
         expected = rows(duck("odd", getattr(weather, name.upper() + "_SQL")))
@@ -131,8 +127,6 @@ def test_odd_tables(spark, duck):
 
 
 def test_upsert_is_idempotent(spark, scratch):
-    from tests.conftest import data_dir
-
     store = f"{scratch}/store"
     first = rows(weather.upsert_summary_snapshot(spark, data_dir("sf0.001"), store_path=store))
     again = rows(weather.upsert_summary_snapshot(spark, data_dir("sf0.001"), store_path=store))
@@ -140,8 +134,6 @@ def test_upsert_is_idempotent(spark, scratch):
 
 
 def test_readings_by_year_round_trip(spark, scratch):
-    from tests.conftest import data_dir
-
     path = f"{scratch}/by_year"
     counts = {r.year: r.readings for r in weather.write_readings_by_year(spark, data_dir("sf0.001"), path).collect()}
     parsed = weather.parse_readings(spark, data_dir("sf0.001"))
@@ -149,3 +141,8 @@ def test_readings_by_year_round_trip(spark, scratch):
     stored = spark.read.parquet(path)
     assert rows(stored.select(*parsed.columns)) == rows(parsed)
     assert stored.filter("year = 1990").count() == parsed.filter("year = 1990").count()
+
+
+def test_added_year_counts_match_duckdb(spark, duck):
+    got = rows(weather.station_year_counts(spark, data_dir("sf0.01")))
+    assert got == rows(duck("sf0.01", weather.STATION_YEAR_COUNTS_SQL))
