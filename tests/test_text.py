@@ -57,3 +57,29 @@ def test_corpus_file_audit_matches_duckdb(spark, duck):
     for sf in ("sf0.01", "odd"):
         got = rows(text.corpus_file_audit(spark, data_dir(sf)))
         assert got == rows(duck(sf, text.CORPUS_FILE_AUDIT_SQL)), sf
+
+
+def java_split_on_space(line):
+    """Split on U+0020 keeping leading and inner empty pieces, dropping trailing ones."""
+    if line == "":
+        return [""]
+    pieces = line.split(" ")
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+def test_tokenize_random_lines_match_split_rules(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["a", "b", " ", " ", "\t", " ", "é", "é", ".", "T"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
+    got = {}
+    for r in T.tokenize(df).collect():
+        got.setdefault(r.line_no, {})[r.pos] = r.word
+    for i, line in enumerate(lines):
+        expected = java_split_on_space(line)
+        tokens = [got.get(i, {})[p] for p in sorted(got.get(i, {}))]
+        assert tokens == expected, repr(line)
