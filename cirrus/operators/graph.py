@@ -91,10 +91,17 @@ def total_rank(ranks: DataFrame) -> DataFrame:
     return ranks.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"))
 
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
+# Fewest edges per partition of the rank loop; small graphs run as a few tasks.
+EDGES_PER_PARTITION = 20_000
+
+
+def loop_partitions(df: DataFrame, rows: int, partitions: int | None = None) -> int:
+    """Partition count for a loop over `rows` rows: `partitions` if given, otherwise enough for
+    :data:`EDGES_PER_PARTITION` rows each, capped by ``spark.sql.shuffle.partitions``."""
     if partitions:
         return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-rows // EDGES_PER_PARTITION)))
 
 
 class RankGraph:
@@ -108,7 +115,7 @@ class RankGraph:
     key = "page"
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, partitions: int | None = None):
-        self.partitions = _partition_count(vertices, partitions)
+        self.partitions = loop_partitions(vertices, edges.count(), partitions)
         degrees = out_degrees(edges)
         nodes = vertices.join(degrees, vertices["page"] == degrees["src"], "left").select(
             vertices["page"], F.col("out_degree").isNull().alias("dangling")

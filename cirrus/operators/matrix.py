@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.operators.graph import ALPHA, ROUNDS, iterate
+from cirrus.operators.graph import ALPHA, ROUNDS, iterate, loop_partitions
 
 # Bits monotonically_increasing_id reserves for the row position inside a partition.
 _ROW_BITS = 33
@@ -151,8 +151,7 @@ class MatrixRank:
     def __init__(self, ids: DataFrame, matrix: DataFrame, layout: str = "row", partitions: int | None = None):
         if layout not in ("row", "column"):
             raise ValueError("layout must be 'row' or 'column'")
-        spark = ids.sparkSession
-        self.partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+        self.partitions = loop_partitions(ids, matrix.count(), partitions)
         dangling = dangling_ids(ids, matrix).select("id", F.lit(True).alias("dangling"))
         nodes = ids.select("id").join(dangling, "id", "left").select(
             "id", F.coalesce(F.col("dangling"), F.lit(False)).alias("dangling")
