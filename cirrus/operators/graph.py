@@ -69,11 +69,27 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def attach_ranks(adjacency: DataFrame, n: int) -> DataFrame:
-    """(page, links, rank) with the uniform start rank 1/N."""
+def attach_ranks(adjacency: DataFrame, n: int | None = None, ranks: DataFrame | None = None) -> DataFrame:
+    """(page, links, rank): the graph joined with a rank vector (page, rank), or with the uniform
+    start rank 1/N when no vector is given."""
+    if ranks is not None:
+        return adjacency.join(ranks.select("page", "rank"), "page", "inner").select("page", "links", "rank")
+    if not n:
+        n = adjacency.count()
     return adjacency.select("page", "links", F.lit(1.0 / n).alias("rank"))
 
 
+def update_ranks(nodes: DataFrame, inflow: DataFrame, mass: float, n: int, alpha: float = ALPHA) -> DataFrame:
+    """Complete one round: alpha/N + (1 - alpha) * (mass/N + inflow) for every row of `nodes`.
+
+    The left outer join keeps pages without in-links, which receive only the teleport and dangling
+    shares. `nodes` carries page and any other columns to keep; `inflow` is (page, inflow).
+    """
+    joined = nodes.join(inflow.hint("merge"), "page", "left")
+    rank = F.lit(alpha / n) + F.lit(1.0 - alpha) * (F.lit(mass / n) + F.coalesce(F.col("inflow"), F.lit(0.0)))
+    return joined.select(*nodes.columns, rank.alias("rank"))
+
+
 def rank_inflow(ranks: DataFrame, weighted: DataFrame) -> DataFrame:
     """(page, inflow): rank received through in-links, each sender's rank split by its out-degree."""
     joined = ranks.join(weighted, ranks["page"] == weighted["src"])
@@ -145,11 +161,7 @@ class RankGraph:
         """One round, from (page, dangling, rank) to the same columns, given the dangling mass."""
         joined = ranks.select("page", "rank").join(self.weighted.hint("merge"), F.col("page") == F.col("src"))
         inflow = joined.groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        new = self.nodes.join(inflow.hint("merge"), "page", "left")
-        rank = F.lit(alpha / self.n) + F.lit(1.0 - alpha) * (
-            F.lit(mass / self.n) + F.coalesce(F.col("inflow"), F.lit(0.0))
-        )
-        return new.select("page", "dangling", rank.alias("rank"))
+        return update_ranks(self.nodes, inflow, mass, self.n, alpha)
 
     def release(self) -> None:
         self.nodes.unpersist()

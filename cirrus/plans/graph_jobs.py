@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cirrus.functions.numbers import double_text
 from cirrus.operators import graph as G
 from cirrus.operators import matrix as M
 from cirrus.operators import pages as P
@@ -45,8 +43,9 @@ def link_graph_job(
     return spark.read.parquet(f"{root}/adjacency")
 
 
-def _write_top(top: DataFrame, output_path: str, overwrite: bool, line) -> None:
-    lines = top.select("position", line.alias("line"))
+def write_ranking(top: DataFrame, output_path: str, layout: str = "tuple", overwrite: bool = False) -> None:
+    """Write a ranked list as one ordered text file (layouts in :data:`cirrus.operators.ranking.RANKING_LAYOUTS`)."""
+    lines = R.ranking_lines(top, layout)
     reports.write_lines(lines, output_path, overwrite=overwrite, sort_col="position", single_file=True)
 
 
@@ -69,8 +68,7 @@ def top_pages_job(
     vertices = spark.read.parquet(f"{graph_root}/vertices")
     edges = spark.read.parquet(f"{graph_root}/edges")
     top = R.top_k(G.pagerank(vertices, edges), k).checkpoint(eager=True)
-    line = F.concat(F.lit("("), double_text(F.col("rank")), F.lit(","), F.col("page"), F.lit(")"))
-    _write_top(top, output_path, overwrite, line)
+    write_ranking(top, output_path, "tuple", overwrite)
     return top
 
 
@@ -95,8 +93,7 @@ def _matrix_top_pages(
     M.dangling_ids(ids, matrix).write.mode("overwrite").parquet(f"{root}/dangling")
     ranks = M.pagerank_by_matrix(ids, matrix, layout=layout)
     top = R.top_k(M.decode_ids(ranks, ids), k).checkpoint(eager=True)
-    line = F.concat(double_text(F.col("rank")), F.lit(" "), F.col("page"))
-    _write_top(top, output_path, overwrite, line)
+    write_ranking(top, output_path, "space", overwrite)
     return top
 
 

@@ -20,9 +20,9 @@ LEDGER_BROADCAST_BYTES = 32 * 1024 * 1024
 LEDGER_ROW_BYTES = 256
 
 
-def station_tmax_report(means: DataFrame) -> DataFrame:
-    """``station : mean`` lines from (station_id, mean_tmax)."""
-    return means.select(F.concat(F.col("station_id"), F.lit(" : "), double_text(F.col("mean_tmax"))).alias("line"))
+def station_tmax_report(means: DataFrame, separator: str = " : ", mean_col: str = "mean_tmax") -> DataFrame:
+    """``station : mean`` lines (or ``station:mean`` with ``separator=":"``) from (station_id, mean)."""
+    return means.select(F.concat(F.col("station_id"), F.lit(separator), double_text(F.col(mean_col))).alias("line"))
 
 
 def station_min_max_report(means: DataFrame, null_marker: str = NULL_MARKER) -> DataFrame:

@@ -117,3 +117,17 @@ def test_snapshot_ledger_skips_merged_files(spark, scratch):
     weather_jobs.upsert_snapshot_job(spark, first_half, store)
     merged = weather_jobs.upsert_snapshot_job(spark, lines, store)
     assert rows(merged) == rows(weather.upsert_summary_snapshot(spark, folder, f"{scratch}/other"))
+
+
+def test_ranking_layouts_and_attached_ranks(spark):
+    from cirrus.operators import ranking as R
+
+    top = spark.createDataFrame([(1, "B", 0.25), (2, "A", 5e-4)], "position int, page string, rank double")
+    lines = {layout: [r.line for r in R.ranking_lines(top, layout).orderBy("position").collect()] for layout in R.RANKING_LAYOUTS}
+    assert lines == {"comma": ["0.25,B", "5.0E-4,A"], "tuple": ["(0.25,B)", "(5.0E-4,A)"], "space": ["0.25 B", "5.0E-4 A"]}
+    adjacency = spark.createDataFrame([("A", ["B"]), ("B", [])], "page string, links array<string>")
+    ranks = spark.createDataFrame([("A", 0.4), ("B", 0.6)], "page string, rank double")
+    assert sorted((r.page, r.rank) for r in G.attach_ranks(adjacency, ranks=ranks).collect()) == [("A", 0.4), ("B", 0.6)]
+    assert sorted((r.page, r.rank) for r in G.attach_ranks(adjacency).collect()) == [("A", 0.5), ("B", 0.5)]
+    means = spark.createDataFrame([("S1", 12.5)], "station_id string, mean_tmax double")
+    assert weather_jobs.station_tmax_report(means, separator=":").first().line == "S1:12.5"
