@@ -239,6 +239,7 @@ def pagerank(
     """(page, rank) for every vertex after exactly `rounds` rounds."""
     graph = RankGraph(vertices, edges, partitions)
     ranks = iterate(graph, graph.uniform(), graph.start_mass, rounds, alpha)
+    graph.release()
     return ranks.select("page", "rank")
 
 
@@ -278,6 +279,7 @@ def pagerank_until_converged(
         ranks = new
         if metrics.get("change") is None or metrics["change"] < tolerance:
             break
+    graph.release()
     return ranks.select("page", "rank", F.lit(rounds).cast("int").alias("rounds"))
 
 
@@ -312,4 +314,5 @@ def round_profile(
             F.sum("rank").alias("total"),
         )
         profile = row if profile is None else profile.unionByName(row)
+    graph.release()
     return profile

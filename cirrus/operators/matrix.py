@@ -204,6 +204,7 @@ def pagerank_by_matrix(
     """(id, rank) for every id after exactly `rounds` rounds."""
     model = MatrixRank(ids, matrix, layout, partitions)
     ranks = iterate(model, model.uniform(), model.start_mass, rounds, alpha)
+    model.release()
     return ranks.select("id", "rank")
 
 

@@ -81,6 +81,13 @@ SELECT station_id, year,
 FROM temps WHERE year IS NOT NULL GROUP BY station_id, year
 """
 
+# DuckDB: each station's yearly means as one list in ascending year order.
+STATION_YEAR_SERIES_SQL = (
+    "WITH year_means AS (" + STATION_YEAR_MEANS_SQL + ")\n"
+    "SELECT station_id, list(struct_pack(year := year, mean_tmin := mean_tmin, mean_tmax := mean_tmax) ORDER BY year) AS years\n"
+    "FROM year_means GROUP BY station_id"
+)
+
 # DuckDB: means over the lines delivered in the 1991 files.
 STATION_MEANS_FOR_FILE_YEAR_SQL = PARSED_LINES_SQL + """
 SELECT station_id,

@@ -50,6 +50,8 @@ def normalize(value, digits=9):
         return round(value, digits)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v, digits) for v in value)
+    if isinstance(value, dict):
+        return tuple(normalize(v, digits) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(normalize(v, digits) for v in value)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
