@@ -2,7 +2,7 @@
 
 expat never fetches an external DTD here (no external-entity handler is installed). As the XML
 specification allows for a non-validating parser, an undeclared entity such as ``&nbsp;`` is an
-error only when the document has no external DTD; with one, the reference is skipped.
+error only when the document has no external DTD; with one, the entity reference is skipped.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from tests import brute
 from tests.conftest import data_dir, rows
 
 # Made-up page dump records for the test: decoys, malformed pages and bad names.
-FIXTURE_DUMP = [
+SAMPLE_DUMP = [
     'A:<html><a href="../x/Z.html"/><div id="bodyContent"><a href="../x/B.html">t: 1</a><div><a href="../x/B.html"/></div><a href="../x/%43.html"/></div><a href="../x/Z.html"/></html>',
     'B:<html><DIV id="BODYCONTENT"><A href="./B.html"/><a href="../x/D.html"/><a name="n"/></DIV></html>',
     'C:<html><div id="bodyContent"><a href="../x/A.html"/><a href="http://h/Z.html"/><a href="../x/User~Z.html"/><a href="../x/Z.html#s"/><!-- <a href="../x/Z.html"/> --></div></html>',
@@ -32,15 +32,15 @@ EXPECTED_ROUNDS = {
 }
 
 
-def fixture_graph(spark):
+def sample_graph(spark):
     dump = spark.createDataFrame(
-        [("chunk-0", i + 1, r) for i, r in enumerate(FIXTURE_DUMP)], "dump_file string, line_no bigint, record string"
+        [("chunk-0", i + 1, r) for i, r in enumerate(SAMPLE_DUMP)], "dump_file string, line_no bigint, record string"
     )
     return links.LinkGraph.from_dump(dump)
 
 
-def test_fixture_graph(spark):
-    g = fixture_graph(spark)
+def test_sample_graph(spark):
+    g = sample_graph(spark)
     assert sorted(r.page for r in g.vertices.collect()) == list("ABCDEFG")
     adjacency = {r.page: list(r.links) for r in G.adjacency_lists(g.vertices, g.edges).collect()}
     assert adjacency == {"A": ["B", "B", "C"], "B": ["B", "D"], "C": ["A", "E"], "D": [], "E": [], "F": ["A"], "G": []}
@@ -49,8 +49,8 @@ def test_fixture_graph(spark):
     assert sorted(r.page for r in G.dangling_pages(g.vertices, g.edges).collect()) == ["D", "E", "G"]
 
 
-def test_fixture_ranks(spark):
-    g = fixture_graph(spark)
+def test_sample_ranks(spark):
+    g = sample_graph(spark)
     for k, rounds in enumerate((1, 2, 10)):
         ranks = {r.page: r.rank for r in G.pagerank(g.vertices, g.edges, rounds=rounds).collect()}
         for page, expected in EXPECTED_ROUNDS.items():
@@ -124,7 +124,7 @@ def test_scan_and_names_match_duckdb(spark, duck):
 
 
 def test_round_profile(spark):
-    g = fixture_graph(spark)
+    g = sample_graph(spark)
     profile = sorted(G.round_profile(g.vertices, g.edges, rounds=3).collect(), key=lambda r: r["round"])
     assert [r["round"] for r in profile] == [1, 2, 3]
     assert all(abs(r.total - 1.0) < 1e-12 for r in profile)

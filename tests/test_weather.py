@@ -5,7 +5,7 @@ from cirrus.plans import weather, weather_jobs
 from tests.conftest import data_dir, rows
 
 # Made-up readings for the test, with dirty rows.
-FIXTURE_LINES = [
+SAMPLE_LINES = [
     "ST000000001,18800101,TMAX,100,,,E,",
     "ST000000001,18800101,TMIN,-20,,,E,",
     "ST000000001,18800102,tmax,110,,,E,",
@@ -20,13 +20,13 @@ FIXTURE_LINES = [
 ]
 
 
-def fixture_lines(spark, lines=FIXTURE_LINES):
+def sample_lines(spark, lines=SAMPLE_LINES):
     data = [("by_year/1880/1880-00000.csv", i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(data, "source_file string, line_no bigint, line string")
 
 
-def test_min_max_means_fixture(spark):
-    readings = W.parse_readings(fixture_lines(spark))
+def test_min_max_means_sample(spark):
+    readings = W.parse_readings(sample_lines(spark))
     got = rows(W.station_min_max_means(readings))
     assert got == [("ST000000001", -5.0, 120.0), ("ST000000002", None, 200.0), ("ST000000003", -50.0, None)]
     assert rows(W.station_mean(readings)) == [("ST000000001", 120.0), ("ST000000002", 200.0)]
@@ -46,7 +46,7 @@ def test_parse_rules(spark):
         "A8,19910101,TMIN,",
         "STATION,DATE,ELEMENT,VALUE",
     ]
-    df = fixture_lines(spark, lines)
+    df = sample_lines(spark, lines)
     got = rows(W.parse_readings(df).select("station_id", "obs_date", "year", "element", "value"))
     assert got == [
         ("A1", None, 1991, "TMAX", 12.5),
@@ -61,17 +61,17 @@ def test_parse_rules(spark):
 def test_strict_parse_names_the_line(spark):
     import pytest
 
-    df = W.parse_readings(fixture_lines(spark), on_error="fail")
+    df = W.parse_readings(sample_lines(spark), on_error="fail")
     with pytest.raises(Exception) as err:
         df.collect()
     message = str(err.value)
     assert "by_year/1880/1880-00000.csv:8:" in message or "by_year/1880/1880-00000.csv:11:" in message
-    clean = W.parse_readings(fixture_lines(spark, FIXTURE_LINES[:7]), on_error="fail")
+    clean = W.parse_readings(sample_lines(spark, SAMPLE_LINES[:7]), on_error="fail")
     assert clean.count() == 7
 
 
 def test_year_series_and_report(spark):
-    year_means = W.station_year_means(W.parse_readings(fixture_lines(spark)))
+    year_means = W.station_year_means(W.parse_readings(sample_lines(spark)))
     report = sorted(r.line for r in weather_jobs.station_year_series_report(year_means).collect())
     assert report == [
         "ST000000001, [ (1880, -20.0,105.0,)(1881, None ,150.0,)(1882, 10.0,None ,)]",
@@ -83,15 +83,15 @@ def test_year_series_and_report(spark):
 
 
 def test_min_max_report_line(spark):
-    means = W.station_min_max_means(W.parse_readings(fixture_lines(spark)))
+    means = W.station_min_max_means(W.parse_readings(sample_lines(spark)))
     lines = sorted(r.line for r in weather_jobs.station_min_max_report(means).collect())
     assert "ST000000002\t,None,200.0" in lines
-    tmax = sorted(r.line for r in weather_jobs.station_tmax_report(W.station_mean(W.parse_readings(fixture_lines(spark)))).collect())
+    tmax = sorted(r.line for r in weather_jobs.station_tmax_report(W.station_mean(W.parse_readings(sample_lines(spark)))).collect())
     assert tmax == ["ST000000001 : 120.0", "ST000000002 : 200.0"]
 
 
 def test_summaries_merge_for_any_split(spark):
-    readings = W.parse_readings(fixture_lines(spark))
+    readings = W.parse_readings(sample_lines(spark))
     whole = W.summarize(readings)
     parts = [W.summarize(readings.filter(F.col("line_no") % 3 == k)) for k in range(3)]
     merged = W.merge_summaries(*parts)
