@@ -344,3 +344,14 @@ def pagerank_round_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round of the ten: the L1 change of the rank vector, the dangling mass and the total."""
     g = link_graph(spark, tables_dir)
     return G.round_profile(g.vertices, g.edges)
+
+
+def link_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dump chunk and outcome, the number of harvested hrefs of accepted pages: which link
+    rules dropped how many links, with ``resolved`` for those that became edges."""
+    accepted = P.accepted_pages(P.classify_records(_dump(spark, tables_dir)))
+    return (
+        P.link_outcomes(accepted)
+        .groupBy("dump_file", "outcome")
+        .agg(F.count(F.lit(1)).alias("hrefs"))
+    )

@@ -132,3 +132,20 @@ def test_round_profile(spark):
     expected_first = sum(abs(v[0] - start) for v in EXPECTED_ROUNDS.values())
     assert abs(profile[0].l1_change - expected_first) < 1e-9
     assert abs(profile[0].dangling_mass - (EXPECTED_ROUNDS["D"][0] + EXPECTED_ROUNDS["E"][0] + EXPECTED_ROUNDS["G"][0])) < 1e-9
+
+
+def test_link_outcomes(spark):
+    hrefs = ["../x/A.html", "http://h/Z.html", "/abs/B.html", "x/A.html", "../x/Z.html#s", "../x/pic.png", "../x/.html", "../x/User~Z.html", "../u~v/B.html"]
+    df = spark.createDataFrame([("d", 1, "S", hrefs)], "dump_file string, line_no bigint, page string, hrefs array<string>")
+    got = [r.outcome for r in P.link_outcomes(df).orderBy("pos").collect()]
+    assert got == ["resolved", "absolute", "absolute", "not_relative", "fragment", "not_html", "empty_name", "tilde", "resolved"]
+    resolved = P.resolve_links(df).count()
+    assert resolved == got.count("resolved")
+
+
+def test_link_misses_add_up(spark):
+    folder = data_dir("sf0.01")
+    counts = {r.outcome: r.hrefs for r in links.link_misses(spark, folder).collect()}
+    assert counts["resolved"] == links.resolve_links(spark, folder).count()
+    total = links.drop_malformed_pages(spark, folder).select(F.size("hrefs").alias("n")).agg(F.sum("n")).first()[0]
+    assert sum(counts.values()) == total
