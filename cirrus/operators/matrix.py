@@ -31,12 +31,12 @@ def dense_ids(vertices: DataFrame, partitions: int | None = None) -> DataFrame:
     change. The offset of each partition is a running sum over the small table of partition sizes
     (one row per partition), joined back as a broadcast. No step runs in a single task.
     """
-    spark = vertices.sparkSession
-    parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    names = vertices.select("page")
+    # Without an explicit count, adaptive execution may merge neighbouring range partitions of a
+    # small input; merged partitions stay in key order, so positions remain exact.
+    ranged = names.repartitionByRange(int(partitions), "page") if partitions else names.repartitionByRange("page")
     tagged = (
-        vertices.select("page")
-        .repartitionByRange(parts, "page")
-        .sortWithinPartitions("page")
+        ranged.sortWithinPartitions("page")
         .select("page", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("mid"))
         .checkpoint(eager=True)
     )

@@ -58,3 +58,21 @@ def test_encode_edges_with_a_hub_equals_plain_join(spark):
     got = sorted(map(tuple, M.encode_edges(edges_df, ids, partitions=4).collect()))
     id_of = {r.page: r.id for r in ids.collect()}
     assert got == sorted((id_of[s], id_of[d]) for s, d in edges)
+
+
+def test_dense_ids_with_adaptive_partitions(spark):
+    import random
+
+    rng = random.Random(5)
+    names = sorted({"".join(rng.choice("aAbZé_ 0") for _ in range(rng.randint(1, 6))) for _ in range(3000)})
+    shuffled = names[:]
+    rng.shuffle(shuffled)
+    vertices = spark.createDataFrame([(n,) for n in shuffled], "page string").repartition(5)
+    ordered = sorted(names, key=lambda s: s.encode("utf-8"))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "50")
+        got = {r.page: r.id for r in M.dense_ids(vertices).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert got == {n: i for i, n in enumerate(ordered)}
