@@ -48,7 +48,8 @@ def upsert_batch(table_path: str, keys: Sequence[str]) -> Callable[[DataFrame, i
         if version is not None:
             previous = spark.read.parquet(f"{root}/v={version}")
             merged = previous.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        # Repartition on the key without a count, so adaptive execution sizes the files written.
+        merged.repartition(*keys).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
         storage.write_marker(spark, f"{root}/_current", str(batch_id))
 
     return apply
@@ -60,11 +61,16 @@ def run_available(
     table_path: str,
     checkpoint_path: str,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process every file available now, in micro-batches, then stop.
 
     Progress lives in `checkpoint_path`; running again later picks up only files that arrived since.
+    `state_partitions` (default: the cluster's cores) is the number of state-store partitions of the
+    aggregation. Spark fixes it in the checkpoint when the query first starts, so it is applied
+    to the session only while the query starts.
     """
+    spark = updates.sparkSession
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(upsert_batch(table_path, keys))
@@ -73,4 +79,11 @@ def run_available(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    writer.start().awaitTermination()
+    wanted = str(state_partitions or spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query.awaitTermination()
