@@ -149,3 +149,13 @@ def test_link_misses_add_up(spark):
     assert counts["resolved"] == links.resolve_links(spark, folder).count()
     total = links.drop_malformed_pages(spark, folder).select(F.size("hrefs").alias("n")).agg(F.sum("n")).first()[0]
     assert sum(counts.values()) == total
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    folder = data_dir("sf0.001")
+    g = links.link_graph(spark, folder)
+    base = {r.page: r.rank for r in G.pagerank(g.vertices, g.edges, partitions=1).collect()}
+    for parts in (3, 7):
+        other = {r.page: r.rank for r in G.pagerank(g.vertices.repartition(parts), g.edges.repartition(parts), partitions=parts).collect()}
+        assert other.keys() == base.keys()
+        assert max(abs(other[p] - base[p]) for p in base) < 1e-15

@@ -147,3 +147,10 @@ def test_readings_by_year_round_trip(spark, scratch):
 def test_added_year_counts_match_duckdb(spark, duck):
     got = rows(weather.station_year_counts(spark, data_dir("sf0.01")))
     assert got == rows(duck("sf0.01", weather.STATION_YEAR_COUNTS_SQL))
+
+
+def test_means_do_not_depend_on_partitioning(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/weather_lines.parquet").select("source_file", "line_no", "line")
+    base = rows(W.station_min_max_means(W.parse_readings(lines)), 12)
+    for parts in (1, 5):
+        assert rows(W.station_min_max_means(W.parse_readings(lines.repartition(parts))), 12) == base
