@@ -167,6 +167,7 @@ def upsert_snapshot_job(
         ledger = spark.createDataFrame([], "source_file string")
     ledger = ledger.persist()
     merged_files = ledger.count()
+    kept = ledger
     # The ledger holds one row per merged file. Broadcast it when it is small, so a file holding a
     # large share of the lines is filtered where it is read; otherwise a shuffle anti-join.
     if merged_files * LEDGER_ROW_BYTES <= LEDGER_BROADCAST_BYTES:
@@ -178,4 +179,5 @@ def upsert_snapshot_job(
     merged.write.mode("overwrite").parquet(f"{target}/snapshot")
     new_ledger.write.mode("overwrite").parquet(f"{target}/ledger")
     storage.write_marker(spark, current_marker, str(version + 1))
+    kept.unpersist()
     return spark.read.parquet(f"{target}/snapshot")
