@@ -152,6 +152,8 @@ class RankGraph:
         ).first()
         self.n = int(counts["n"])
         self.start_mass = counts["d"] / self.n if self.n else 0.0
+        # Materialize the edge cache now, so every round's plan sees its final partitioning.
+        self.weighted.count()
 
     def uniform(self) -> DataFrame:
         """(page, dangling, rank) at the uniform start."""
@@ -175,30 +177,69 @@ def held_mass(ranks: DataFrame) -> float:
 
 
 class RoundFiles:
-    """Materializes each round as Parquet in a fresh folder under ``spark.checkpoint.dir``.
+    """Materializes each round under a fresh folder of ``spark.checkpoint.dir``.
 
     Reading a round back cuts the lineage and gives the planner the true size of the ranks. A
     checkpointed DataFrame instead inherits size estimates that multiply round after round, until
-    planning fails. Rounds older than the previous one are removed as the loop moves on; the folder
-    holds nothing but what this run wrote.
+    planning fails. With `bucket_key`, a round is written as a table bucketed on that key into
+    `buckets` buckets: its scan then reports the same hash partitioning as the loop's persisted
+    inputs, so the next round joins it to them without a shuffle. Rounds older than the previous
+    one are removed as the loop moves on; the folder holds nothing but what this run wrote.
     """
 
-    def __init__(self, spark, purpose: str = "rank-rounds", keep: int = 2):
+    def __init__(self, spark, purpose: str = "rank-rounds", keep: int = 2, bucket_key: str | None = None, buckets: int = 0):
         from cirrus.sources import storage
 
         self._storage = storage
         self.spark = spark
         self.root = storage.shared_work_dir(spark, purpose)
+        self.tag = self.root.rstrip("/").rsplit("-", 1)[-1]
         self.keep = keep
-        self.written: list[str] = []
+        self.bucket_key = bucket_key if buckets else None
+        self.buckets = buckets
+        self.written: list[tuple[str, str | None]] = []
 
     def __call__(self, k: int, ranks: DataFrame) -> DataFrame:
         path = f"{self.root}/round={k}"
-        ranks.write.mode("overwrite").parquet(path)
-        self.written.append(path)
+        name = None
+        if self.bucket_key:
+            name = f"rank_round_{self.tag}_{k}"
+            (
+                ranks.write.mode("overwrite")
+                .bucketBy(self.buckets, self.bucket_key)
+                .option("path", path)
+                .saveAsTable(name)
+            )
+            stored = self.spark.table(name)
+        else:
+            ranks.write.mode("overwrite").parquet(path)
+            stored = self.spark.read.schema(ranks.schema).parquet(path)
+        self.written.append((path, name))
         while len(self.written) > self.keep:
-            self._storage.delete_own(self.spark, self.written.pop(0))
-        return self.spark.read.schema(ranks.schema).parquet(path)
+            old_path, old_name = self.written.pop(0)
+            if old_name:
+                self.spark.sql(f"DROP TABLE IF EXISTS {old_name}")
+            self._storage.delete_own(self.spark, old_path)
+        return stored
+
+
+class _ShufflePartitions:
+    """Holds ``spark.sql.shuffle.partitions`` at the loop's partition count while rounds run, so
+    the inflow aggregation lands in the same partitions as the persisted inputs."""
+
+    def __init__(self, spark, partitions: int | None):
+        self.spark = spark
+        self.partitions = partitions
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        if self.partitions:
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.previous)
+        return False
 
 
 def iterate(
@@ -215,17 +256,28 @@ def iterate(
     The dangling mass of the new ranks is gathered while the round is written
     (``DataFrame.observe``), so a round costs one Spark job. `store(k, ranks)` writes round k and
     returns it read back; the default is :class:`RoundFiles`, in the shared checkpoint folder, so a
-    lost executor costs at most the current round.
+    lost executor costs at most the current round. With the session's in-memory catalog the rounds
+    are bucketed on the model's key into its partition count, and the shuffle partition count is
+    held at that number while the rounds run: the only shuffle left in a round is the per-task
+    inflow sums.
     """
-    store = store or RoundFiles(ranks.sparkSession)
-    for k in range(first_round, rounds + 1):
-        observation = Observation(f"dangling-mass-{k}")
-        new = model.step(ranks, mass, alpha).observe(
-            observation, F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")
-        )
-        ranks = store(k, new)
-        got = observation.get.get("mass")
-        mass = float(got) if got is not None else 0.0
+    spark = ranks.sparkSession
+    partitions = getattr(model, "partitions", None)
+    if store is None:
+        # Bucketed rounds register a table in the session catalog; only do that when the catalog
+        # is the session's own in-memory one, never a shared metastore.
+        private_catalog = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
+        buckets = partitions if private_catalog and partitions else 0
+        store = RoundFiles(spark, bucket_key=getattr(model, "key", None), buckets=buckets)
+    with _ShufflePartitions(spark, partitions):
+        for k in range(first_round, rounds + 1):
+            observation = Observation(f"dangling-mass-{k}")
+            new = model.step(ranks, mass, alpha).observe(
+                observation, F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")
+            )
+            ranks = store(k, new)
+            got = observation.get.get("mass")
+            mass = float(got) if got is not None else 0.0
     return ranks
 
 

@@ -165,6 +165,7 @@ class MatrixRank:
         self.n = int(counts["n"])
         self.start_mass = counts["d"] / self.n if self.n else 0.0
         self.layout = "row" if layout == "row" and fits_broadcast(self.n) else "column"
+        self.key = "id"
         key = "i" if self.layout == "row" else "j"
         self.matrix = (
             matrix.select("i", "j", "w")
@@ -172,6 +173,8 @@ class MatrixRank:
             .sortWithinPartitions(key)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        # Materialize the matrix cache now, so every round's plan sees its final partitioning.
+        self.matrix.count()
 
     def uniform(self) -> DataFrame:
         return self.nodes.select("id", "dangling", F.lit(1.0 / self.n).alias("rank"))

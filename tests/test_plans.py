@@ -40,13 +40,29 @@ def test_only_the_link_harvest_runs_python(spark):
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
 
 
-def test_rank_rounds_do_not_reshuffle_edges(spark):
+def outside_caches(plan: str) -> list[str]:
+    """Plan lines that are not part of a cached relation's own plan."""
+    kept, cache_indent = [], None
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if cache_indent is not None and indent > cache_indent:
+            continue
+        cache_indent = None
+        kept.append(line)
+        if "InMemoryRelation" in line:
+            cache_indent = indent
+    return kept
+
+
+def test_a_round_shuffles_only_the_inflow(spark):
     from cirrus.operators import graph as G
 
     g = links.link_graph(spark, data_dir("sf0.001"))
-    model = G.RankGraph(g.vertices, g.edges)
-    step = model.step(model.uniform(), model.start_mass)
-    plan = step._jdf.queryExecution().executedPlan()
-    top = plan.toString().split("InMemoryRelation")[0]
-    assert "Exchange hashpartitioning(src" not in top
+    model = G.RankGraph(g.vertices, g.edges, partitions=4)
+    store = G.RoundFiles(spark, bucket_key="page", buckets=model.partitions)
+    ranks = store(1, model.uniform())
+    with G._ShufflePartitions(spark, model.partitions):
+        plan = model.step(ranks, model.start_mass)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in outside_caches(plan) if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(dst" in exchanges[0]
     model.release()
