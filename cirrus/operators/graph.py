@@ -110,6 +110,9 @@ def total_rank(ranks: DataFrame) -> DataFrame:
 # Fewest edges per partition of the rank loop; small graphs run as a few tasks.
 EDGES_PER_PARTITION = 20_000
 
+# Fewest loop partitions for which rounds are stored as bucketed tables.
+BUCKETED_ROUNDS_MIN_PARTITIONS = 8
+
 
 def loop_partitions(df: DataFrame, rows: int, partitions: int | None = None) -> int:
     """Partition count for a loop over `rows` rows: `partitions` if given, otherwise enough for
@@ -256,18 +259,20 @@ def iterate(
     The dangling mass of the new ranks is gathered while the round is written
     (``DataFrame.observe``), so a round costs one Spark job. `store(k, ranks)` writes round k and
     returns it read back; the default is :class:`RoundFiles`, in the shared checkpoint folder, so a
-    lost executor costs at most the current round. With the session's in-memory catalog the rounds
-    are bucketed on the model's key into its partition count, and the shuffle partition count is
-    held at that number while the rounds run: the only shuffle left in a round is the per-task
-    inflow sums.
+    lost executor costs at most the current round. The shuffle partition count is held at the
+    model's partition count while the rounds run. On :data:`BUCKETED_ROUNDS_MIN_PARTITIONS` or more
+    partitions, and with the session's in-memory catalog, the rounds are also bucketed on the
+    model's key, so the only shuffle left in a round is the per-task inflow sums.
     """
     spark = ranks.sparkSession
     partitions = getattr(model, "partitions", None)
     if store is None:
         # Bucketed rounds register a table in the session catalog; only do that when the catalog
         # is the session's own in-memory one, never a shared metastore.
+        # On a few partitions a shuffle of the ranks costs less than keeping a table per round.
         private_catalog = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
-        buckets = partitions if private_catalog and partitions else 0
+        large = bool(partitions) and partitions >= BUCKETED_ROUNDS_MIN_PARTITIONS
+        buckets = partitions if private_catalog and large else 0
         store = RoundFiles(spark, bucket_key=getattr(model, "key", None), buckets=buckets)
     with _ShufflePartitions(spark, partitions):
         for k in range(first_round, rounds + 1):
