@@ -127,8 +127,9 @@ class RankGraph:
     """The loop invariants of PageRank: vertices with a dangling flag and the weighted edges.
 
     Both are hash-partitioned on the page with the same partition count, sorted within partitions and
-    persisted (memory, then disk), so the edges are never shuffled or sorted again: a round moves
-    one rank row per page to the edges' partitions and shuffles the per-task inflow sums.
+    persisted (memory, then disk), so the edges are never shuffled or sorted again. A round shuffles
+    the per-task inflow sums, and moves the ranks to the edges' partitions unless they were stored
+    bucketed on the page (see :func:`iterate`).
     """
 
     key = "page"
@@ -226,7 +227,7 @@ class RoundFiles:
         return stored
 
 
-class _ShufflePartitions:
+class ShufflePartitions:
     """Holds ``spark.sql.shuffle.partitions`` at the loop's partition count while rounds run, so
     the inflow aggregation lands in the same partitions as the persisted inputs."""
 
@@ -274,7 +275,7 @@ def iterate(
         large = bool(partitions) and partitions >= BUCKETED_ROUNDS_MIN_PARTITIONS
         buckets = partitions if private_catalog and large else 0
         store = RoundFiles(spark, bucket_key=getattr(model, "key", None), buckets=buckets)
-    with _ShufflePartitions(spark, partitions):
+    with ShufflePartitions(spark, partitions):
         for k in range(first_round, rounds + 1):
             observation = Observation(f"dangling-mass-{k}")
             new = model.step(ranks, mass, alpha).observe(

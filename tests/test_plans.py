@@ -61,7 +61,7 @@ def test_a_round_shuffles_only_the_inflow(spark):
     model = G.RankGraph(g.vertices, g.edges, partitions=4)
     store = G.RoundFiles(spark, bucket_key="page", buckets=model.partitions)
     ranks = store(1, model.uniform())
-    with G._ShufflePartitions(spark, model.partitions):
+    with G.ShufflePartitions(spark, model.partitions):
         plan = model.step(ranks, model.start_mass)._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in outside_caches(plan) if "Exchange" in line]
     assert len(exchanges) == 1 and "hashpartitioning(dst" in exchanges[0]
