@@ -43,3 +43,22 @@ def test_column_version(spark):
     got = [r[0] for r in df.select(double_text(df.x)).collect()]
     assert got == ["1.0", None, "5.0E-4"]
     assert not math.isnan(1.0)
+
+
+def test_shortest_text_properties():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=3000, deadline=None)
+    @given(st.floats(allow_nan=False, allow_infinity=False))
+    def check(x):
+        text = java_double_text(x)
+        assert float(text) == x
+        mantissa = text.split("E")[0]
+        assert "." in mantissa and not mantissa.endswith(".")
+        plain = 1e-3 <= abs(x) < 1e7 or x == 0.0
+        assert ("E" not in text) == plain
+        digits = mantissa.replace("-", "").replace(".", "").strip("0")
+        assert len(digits) <= len(repr(abs(x)).split("e")[0].replace(".", "").strip("0")) or digits == ""
+
+    check()
