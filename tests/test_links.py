@@ -159,3 +159,16 @@ def test_results_do_not_depend_on_partitioning(spark):
         other = {r.page: r.rank for r in G.pagerank(g.vertices.repartition(parts), g.edges.repartition(parts), partitions=parts).collect()}
         assert other.keys() == base.keys()
         assert max(abs(other[p] - base[p]) for p in base) < 1e-15
+
+
+def test_odd_dump_matches_brute_force(spark):
+    folder = data_dir("odd")
+    records = [r.record for r in spark.read.parquet(f"{folder}/page_dump.parquet").collect()]
+    accepted, edges, vertices = brute.graph(records)
+    g = links.link_graph(spark, folder)
+    assert sorted(r.page for r in g.vertices.collect()) == sorted(vertices)
+    assert sorted((r.src, r.dst) for r in g.edges.collect()) == sorted(edges)
+    adjacency = {r.page: list(r.links) for r in G.adjacency_lists(g.vertices, g.edges).collect()}
+    for page in vertices:
+        expected = sorted((d for s, d in edges if s == page), key=lambda t: t.encode("utf-8"))
+        assert adjacency[page] == expected
