@@ -131,3 +131,22 @@ def test_ranking_layouts_and_attached_ranks(spark):
     assert sorted((r.page, r.rank) for r in G.attach_ranks(adjacency).collect()) == [("A", 0.5), ("B", 0.5)]
     means = spark.createDataFrame([("S1", 12.5)], "station_id string, mean_tmax double")
     assert weather_jobs.station_tmax_report(means, separator=":").first().line == "S1:12.5"
+
+
+def test_restart_recomputes_a_round_cut_short(spark, scratch):
+    folder = data_dir("sf0.001")
+    dump = spark.read.parquet(f"{folder}/page_dump.parquet").orderBy("line_no")
+    dump.select("record").repartition(1).write.option("compression", "bzip2").text(f"{scratch}/dump/chunk-0")
+    graph_jobs.link_graph_job(spark, f"{scratch}/dump", f"{scratch}/graph")
+    out = f"{scratch}/ranks"
+    assert graph_jobs.pagerank_restartable_job(spark, f"{scratch}/graph", out, stop_after=2) is None
+    # A made-up half-written round: a data file but no completion marker.
+    os.makedirs(f"{out}/rounds/round=3")
+    with open(f"{out}/rounds/round=3/part-00000.parquet", "wb") as fh:
+        fh.write(b"not parquet")
+    resumed = {r.page: r.rank for r in graph_jobs.pagerank_restartable_job(spark, f"{scratch}/graph", out).collect()}
+    straight = {r.page: r.rank for r in links.pagerank(spark, folder).collect()}
+    assert max(abs(resumed[p] - straight[p]) for p in straight) < 1e-15
+    done = sorted(int(name.split("=")[1]) for name in os.listdir(f"{out}/rounds"))
+    assert done == list(range(1, 11))
+    assert os.path.exists(f"{out}/rounds/round=3/_SUCCESS")
