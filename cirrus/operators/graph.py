@@ -246,6 +246,18 @@ class ShufflePartitions:
         return False
 
 
+def _bucket_count(spark, partitions: int | None) -> int:
+    """Buckets for stored rounds, or 0 for plain files.
+
+    Bucketed rounds register a table in the session catalog, so they are used only with the
+    session's own in-memory catalog, never a shared metastore; and on few partitions a shuffle of
+    the ranks costs less than keeping a table per round.
+    """
+    private_catalog = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
+    large = bool(partitions) and partitions >= BUCKETED_ROUNDS_MIN_PARTITIONS
+    return int(partitions) if private_catalog and large else 0
+
+
 def iterate(
     model,
     ranks: DataFrame,
@@ -268,13 +280,7 @@ def iterate(
     spark = ranks.sparkSession
     partitions = getattr(model, "partitions", None)
     if store is None:
-        # Bucketed rounds register a table in the session catalog; only do that when the catalog
-        # is the session's own in-memory one, never a shared metastore.
-        # On a few partitions a shuffle of the ranks costs less than keeping a table per round.
-        private_catalog = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
-        large = bool(partitions) and partitions >= BUCKETED_ROUNDS_MIN_PARTITIONS
-        buckets = partitions if private_catalog and large else 0
-        store = RoundFiles(spark, bucket_key=getattr(model, "key", None), buckets=buckets)
+        store = RoundFiles(spark, bucket_key=getattr(model, "key", None), buckets=_bucket_count(spark, partitions))
     with ShufflePartitions(spark, partitions):
         for k in range(first_round, rounds + 1):
             observation = Observation(f"dangling-mass-{k}")
@@ -316,27 +322,28 @@ def pagerank_until_converged(
     with the round itself, by a co-partitioned join of the old and new ranks.
     """
     graph = RankGraph(vertices, edges, partitions)
-    store = RoundFiles(vertices.sparkSession, "converging-rounds")
-    ranks = store(0, graph.uniform())
+    spark = vertices.sparkSession
+    store = RoundFiles(spark, "converging-rounds", bucket_key="page", buckets=_bucket_count(spark, graph.partitions))
     mass = graph.start_mass
     rounds = 0
-    while rounds < max_rounds:
-        observation = Observation(f"change-{rounds}")
-        step = graph.step(ranks, mass, alpha)
-        previous = ranks.select("page", F.col("rank").alias("previous"))
-        change = F.abs(F.col("rank") - F.col("previous")) / F.col("rank")
-        joined = step.join(previous, "page").observe(
-            observation,
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
-            F.max(change).alias("change"),
-        )
-        new = store(rounds + 1, joined.select("page", "dangling", "rank"))
-        rounds += 1
-        metrics = observation.get
-        mass = float(metrics["mass"]) if metrics.get("mass") is not None else 0.0
-        ranks = new
-        if metrics.get("change") is None or metrics["change"] < tolerance:
-            break
+    with ShufflePartitions(spark, graph.partitions):
+        ranks = store(0, graph.uniform())
+        while rounds < max_rounds:
+            observation = Observation(f"change-{rounds}")
+            step = graph.step(ranks, mass, alpha)
+            previous = ranks.select("page", F.col("rank").alias("previous"))
+            change = F.abs(F.col("rank") - F.col("previous")) / F.col("rank")
+            joined = step.join(previous, "page").observe(
+                observation,
+                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
+                F.max(change).alias("change"),
+            )
+            ranks = store(rounds + 1, joined.select("page", "dangling", "rank"))
+            rounds += 1
+            metrics = observation.get
+            mass = float(metrics["mass"]) if metrics.get("mass") is not None else 0.0
+            if metrics.get("change") is None or metrics["change"] < tolerance:
+                break
     graph.release()
     return ranks.select("page", "rank", F.lit(rounds).cast("int").alias("rounds"))
 

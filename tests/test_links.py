@@ -172,3 +172,26 @@ def test_odd_dump_matches_brute_force(spark):
     for page in vertices:
         expected = sorted((d for s, d in edges if s == page), key=lambda t: t.encode("utf-8"))
         assert adjacency[page] == expected
+
+
+def test_converged_ranks_reach_the_fixed_point(spark):
+    folder = data_dir("sf0.001")
+    records = [r.record for r in spark.read.parquet(f"{folder}/page_dump.parquet").collect()]
+    _, edges, vertices = brute.graph(records)
+    fixed = brute.pagerank(vertices, edges, rounds=300)
+    got = links.pagerank_until_converged(spark, folder).collect()
+    assert {r.page for r in got} == set(vertices)
+    assert all(abs(r.rank - fixed[r.page]) <= 1e-6 * fixed[r.page] for r in got)
+    assert len({r.rounds for r in got}) == 1 and got[0].rounds > 10
+
+
+def test_converged_ranks_with_bucketed_rounds(spark):
+    folder = data_dir("sf0.001")
+    g = links.link_graph(spark, folder)
+    plain = {r.page: r.rank for r in G.pagerank_until_converged(g.vertices, g.edges, partitions=2).collect()}
+    bucketed = {r.page: r.rank for r in G.pagerank_until_converged(g.vertices, g.edges, partitions=8).collect()}
+    assert plain.keys() == bucketed.keys()
+    assert max(abs(plain[p] - bucketed[p]) / plain[p] for p in plain) < 1e-9
+    ten = {r.page: r.rank for r in G.pagerank(g.vertices, g.edges, partitions=8).collect()}
+    straight = {r.page: r.rank for r in G.pagerank(g.vertices, g.edges, partitions=2).collect()}
+    assert max(abs(ten[p] - straight[p]) for p in ten) < 1e-15
