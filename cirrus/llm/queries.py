@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, decontaminate, quality, repeats, simhash
+from cirrus.llm import bpe, chat, decontaminate, language, licenses, pii, quality, repeats, simhash, url_rules
 from cirrus.sources.tables import read_table
 
 
@@ -59,3 +62,81 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much personal data of each checked kind it holds, and where all of it stands."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pii.find_private(docs, pii.fit_classifier(docs))
+    spans = F.col("_private")
+    base = F.filter(spans, lambda s: s["rank"] < len(pii.BASE_KINDS))
+
+    def written(found: Column) -> Column:
+        return F.concat_ws(",", F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, pii.BASE_KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans")
+    )
+
+
+#: Rules for the web pages: what is allowed and blocked by host and path.
+URL_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host and path of its URL, the rule that decides on it, and the verdict."""
+    rules = url_rules.RuleFiles.write(spark.createDataFrame(URL_RULES, "rule string, action string"))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge(pages, rules).select("page_id", "_url.*")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the predicted language, by a model that learns from three quarters of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(*language.sample(docs.filter(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.reliable")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the licence that its whole text is, and those that single lines of it are."""
+    docs = read_table(spark, tables_dir, "documents")
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text")))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("text")))
+    texts = docs.select("doc_id", F.inline(F.concat(whole, F.coalesce(lines, F.array()))))
+    found = licenses.recognise(texts, licenses.known_licenses(spark))
+    return found.groupBy("doc_id").agg(
+        F.min(F.when(F.col("whole"), F.col("_license"))).alias("license"),
+        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("_license")))).alias("notices"),
+    )
+
+
+@F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+def _read_back(windows: pd.Series) -> pd.DataFrame:
+    out = []
+    for conversation in windows:
+        turns, loss, chars = [], [], 0
+        for w in conversation:
+            chars += len(w["text"])
+            turns += chat.read_turns(w["text"][w["fresh_from"] :])
+            loss += (chat.unescape(w["text"][x["start"] : x["end"]]) for x in w["loss"])
+        digests = (hashlib.sha256("".join(x).encode()).hexdigest() for x in ([f"{r}\n{t}\n" for r, t in turns], loss))
+        out.append((len(turns), next(digests), sum(map(len, loss)), next(digests), chars))
+    return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Per conversation: what is read back from its training windows."""
+    made = chat.windows(turns, bpe.default_ranks())
+    ordered = F.array_sort(F.collect_list(F.struct("at", "text", "fresh_from", "loss")))
+    return made.groupBy("conv_id").agg(ordered.alias("windows")).select("conv_id", _read_back("windows").alias("r")).select("conv_id", "r.*")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cirrus.llm.words import covered, runs
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -37,12 +37,12 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
     while True:
         if width & size:
             tail = part[done : done + len(values) - width + 1]
-            out = tail.copy() if out is None else out[: len(tail)] * power + tail
+            out = tail.copy() if out is None else out[: len(tail)] * np.uint64(power) + tail
             done += size
         if 2 * size > width:
             return out
-        part = part[:-size] * power + part[size:]
-        size, power = 2 * size, power * power
+        part = part[:-size] * np.uint64(power) + part[size:]
+        size, power = 2 * size, power * power % 2**64
 
 
 def anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
