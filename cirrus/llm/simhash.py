@@ -106,7 +106,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     named = prints.join(moved, "fp", "left").select(
         "fp", F.when(F.col("linked"), F.col("group_id")).otherwise(F.col("first_id")).alias("component_id")
     )
-    return rows.join(named, "fp").select("doc_id", "fp", "component_id")
+    # stored, so that the join below shuffles both sides anew and Spark can split a fingerprint with many rows
+    named.write.parquet(f"{path}-named")
+    return rows.join(spark.read.parquet(f"{path}-named"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
