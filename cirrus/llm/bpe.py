@@ -5,11 +5,11 @@ pre-token is encoded once for the whole corpus:
 
 1. Texts are packed into chunks. A chunk holds its distinct pre-tokens and, for each text, the
    positions at which they stand.
-2. The distinct pre-tokens of all chunks are shuffled by their bytes and encoded, equal ones once.
+2. The distinct pre-tokens of all chunks are shuffled in buckets by their hash, and equal ones are
+   encoded once.
 3. Their ids go back to the chunks, where each text is put together by position.
 
-A text never has to fit a row per pre-token, and what is shuffled is far smaller than one row for
-every pre-token would be.
+What is shuffled is packed, and far smaller than one row for every pre-token would be.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,10 +29,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_TOKENS = 4_000_000
+BUCKETS = 1024
+#: A byte that UTF-8 never uses stands between packed words.
+GAP = b"\xff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,46 +50,62 @@ def default_ranks() -> dict[bytes, int]:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Chunks of (id, text) rows; see `encode`."""
-    split = regex.compile(PATTERN).findall
+def _squeeze(numbers: Iterable[int]) -> bytes:
+    """Compress whole numbers below 2**32, bytes of equal weight side by side."""
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
-    def chunk() -> pa.RecordBatch:
-        words = list(number)
-        places = np.concatenate(rows) if rows else np.zeros(0, np.uint32)
-        planes = places.view(np.uint8).reshape(-1, 4).T.tobytes()  # equal bytes side by side compress better
-        packed = zstandard.compress(planes, 3)
-        digest = xxhash.xxh64(packed)
-        digest.update("\0".join(words))
-        values = [[digest.intdigest() - 2**63], [ids], [[len(r) for r in rows]], [packed], [words]]
-        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, schema.types)], schema=schema)
 
-    def fresh():
-        new = defaultdict()
-        new.default_factory = new.__len__
-        return new, [], [], 0
+def _restore(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
-    number, ids, rows, size = fresh()
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            tokens = split(text.as_py() or "")
-            ids.append(doc_id)
-            rows.append(np.fromiter(map(number.__getitem__, tokens), np.uint32, len(tokens)))
-            size += len(tokens)
-            if size >= CHUNK_TOKENS:
-                yield chunk()
-                number, ids, rows, size = fresh()
-    if ids:
-        yield chunk()
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each distinct pre-token of each chunk."""
+
+CHUNK = T.StructType(
+    [
+        T.StructField("chunk", T.LongType()),
+        T.StructField("sizes", T.BinaryType()),  # pre-tokens of each text
+        T.StructField("places", T.BinaryType()),  # for each pre-token, its number among the distinct ones
+        T.StructField("words", T.ArrayType(T.BinaryType())),  # the distinct pre-tokens of each bucket
+    ]
+)
+
+
+class _Chunk:
+    """Texts being packed."""
+
+    def __init__(self):
+        self.number: defaultdict[str, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+        self.ids, self.texts, self.size = [], [], 0
+
+    def add(self, doc_id, tokens: list[str]) -> None:
+        self.ids.append(doc_id)
+        self.texts.append(np.fromiter(map(self.number.__getitem__, tokens), np.uint32, len(tokens)))
+        self.size += len(tokens)
+
+    def row(self, schema: pa.Schema) -> pa.RecordBatch:
+        words = [w.encode() for w in self.number]
+        bucket = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words)) % BUCKETS
+        order = np.argsort(bucket, kind="stable")  # words are numbered by bucket
+        rank = np.empty(len(words), np.uint32)
+        rank[order] = np.arange(len(words))
+        ends = np.searchsorted(bucket[order], np.arange(BUCKETS), "right").tolist()
+        ordered = [words[i] for i in order]
+        packed = [GAP.join(ordered[a:b]) for a, b in zip([0, *ends], ends)]
+        places = _squeeze(rank[np.concatenate(self.texts)])
+        # named by its content, so that a chunk made anew after a failure can't be taken for another
+        name = xxhash.xxh64(places)
+        for part in packed:
+            name.update(part)
+        values = [name.intdigest() - 2**63, _squeeze([len(t) for t in self.texts]), places, packed, self.ids]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, schema.types)], schema=schema)
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket of each chunk."""
     for batch in batches:
-        for key, words in zip(batch.column("chunk").to_pylist(), batch.column("words")):
-            n = len(words)
-            place = pa.array(np.arange(n, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([words.values, pa.array(np.full(n, key)), place], ["word", "chunk", "place"])
+        for chunk, words in zip(batch.column("chunk").to_pylist(), batch.column("words")):
+            columns = [np.full(BUCKETS, chunk), np.arange(BUCKETS, dtype=np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), words.values], ["chunk", "bucket", "words"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -95,54 +115,63 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", tex
     included.
     """
     id_type = docs.select(doc_id).schema[0].dataType
-    packed = T.StructType(
-        [
-            T.StructField("chunk", T.LongType()),
-            T.StructField("ids", T.ArrayType(id_type)),
-            T.StructField("sizes", T.ArrayType(T.IntegerType())),
-            T.StructField("places", T.BinaryType()),
-            T.StructField("words", T.ArrayType(T.StringType())),
-        ]
-    )
-    from pyspark.sql.pandas.types import to_arrow_schema
-
+    packed = T.StructType([*CHUNK, T.StructField("ids", T.ArrayType(id_type))])
     arrow = to_arrow_schema(packed)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, chunk = regex.compile(PATTERN).findall, _Chunk()
+        for batch in batches:
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                chunk.add(key, split(value.as_py() or ""))
+                if chunk.size >= CHUNK_TOKENS:
+                    yield chunk.row(arrow)
+                    chunk = _Chunk()
+        if chunk.ids:
+            yield chunk.row(arrow)
+
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        last, ids = None, b""
+        current, known = None, {}
         for batch in batches:
-            out = []
-            for word in batch.column("word").to_pylist():
-                if word != last:  # equal words follow one another
-                    last, ids = word, np.array(bpe.encode_ordinary(word), "<i4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column("chunk"), batch.column("place"), pa.array(out, pa.binary())], ["chunk", "place", "token_ids"])
-
-    def assemble(chunks: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("place").to_numpy(), kind="stable")
-        place = words.column("place").to_numpy()[order]
-        first = order[np.flatnonzero(np.diff(place, prepend=-1))]  # equal chunks send their words twice
-        encoded = words.column("token_ids").take(pa.array(first)).to_pylist()
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]) if encoded else lengths
-        flat = np.frombuffer(b"".join(encoded), "<i4")
+            counts, tokens = [], []
+            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist()):
+                if bucket != current:  # rows come in bucket order, so a bucket's words are known only while it lasts
+                    current, known = bucket, {}
+                found = words.split(GAP) if words else []
+                for word in found:
+                    if word not in known:
+                        known[word] = bpe.encode_ordinary(word.decode())
+                each = [known[word] for word in found]
+                counts.append(_squeeze([len(x) for x in each]))
+                tokens.append(_squeeze([t for x in each for t in x]))
+            columns = [batch.column("chunk"), batch.column("bucket"), pa.array(counts), pa.array(tokens)]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "bucket", "counts", "tokens"])
+
+    def assemble(chunks: pa.Table, encoded: pa.Table) -> pa.Table:
+        buckets = {r["bucket"]: r for r in encoded.to_pylist()}  # equal chunks send their words twice
+        parts = [buckets[b] for b in range(BUCKETS)]
+        count = np.concatenate([_restore(r["counts"]) for r in parts]).astype(np.int32)
+        tokens = np.concatenate([_restore(r["tokens"]) for r in parts]).astype(np.int32)
+        start = np.cumsum(count, dtype=np.int32) - count
         tables = []
-        for row in chunks.select(["ids", "sizes", "places"]).to_pylist():
-            planes = zstandard.decompress(row["places"])
-            places = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-            size, end = lengths[places], 0
-            ends = np.concatenate([[0], np.cumsum(size)])
-            tokens = flat[np.repeat(starts[places] - ends[:-1], size) + np.arange(ends[-1])]
-            cuts = ends[np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])]
-            values = pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), pa.array(tokens, pa.int32()))
-            tables.append(pa.table([pa.array(row["ids"], arrow.field("ids").type.value_type), values.cast(pa.list_(pa.int32()))], names=["doc_id", "token_ids"]))
-        return pa.concat_tables(tables) if tables else pa.table([pa.array([], arrow.field("ids").type.value_type), pa.array([], pa.list_(pa.int32()))], names=["doc_id", "token_ids"])
-
-    chunks = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(lambda b: _pack(b, arrow), packed).repartition("chunk")
-    words = chunks.mapInArrow(_words, "word string, chunk long, place int").repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInArrow(encode_words, "chunk long, place int, token_ids binary")
+        for row in chunks.select(["sizes", "places", "ids"]).to_pylist():
+            places = _restore(row["places"])
+            ends = np.cumsum(count[places], dtype=np.int32)
+            ends = np.concatenate([np.zeros(1, np.int32), ends])
+            source = np.repeat(start[places] - ends[:-1], count[places])
+            source += np.arange(ends[-1], dtype=np.int32)
+            cuts = ends[np.concatenate([[0], np.cumsum(_restore(row["sizes"]), dtype=np.int64)])]
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(tokens[source]))
+            tables.append(pa.table([pa.array(row["ids"], arrow.field("ids").type.value_type), lists], ["doc_id", "token_ids"]))
+        return pa.concat_tables(tables)
+
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    chunks = texts.mapInArrow(pack, packed).repartition("chunk")
+    words = chunks.mapInArrow(_spread, "chunk long, bucket int, words binary")
+    encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        encode_words, "chunk long, bucket int, counts binary, tokens binary"
+    )
     result = T.StructType([T.StructField("doc_id", id_type), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
     return chunks.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(assemble, result)
 
