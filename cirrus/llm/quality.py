@@ -13,6 +13,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cirrus.llm import votes
 from cirrus.llm.words import repeated_words
@@ -49,7 +50,7 @@ def measure(raw: bytes | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
+@F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def _measures(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(list(map(measure, text)), columns=list(MEASURES))
 

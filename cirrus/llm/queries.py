@@ -121,8 +121,11 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+READ_BACK = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+
 def _read_back(windows: pd.Series) -> pd.DataFrame:
+    """What the windows of each conversation say, in the columns of `READ_BACK`."""
     out = []
     for conversation in windows:
         turns, loss, chars = [], [], 0
@@ -139,4 +142,6 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Per conversation: what is read back from its training windows."""
     made = chat.windows(turns, bpe.default_ranks())
     ordered = F.array_sort(F.collect_list(F.struct("at", "text", "fresh_from", "loss")))
-    return made.groupBy("conv_id").agg(ordered.alias("windows")).select("conv_id", _read_back("windows").alias("r")).select("conv_id", "r.*")
+    read = F.pandas_udf(_read_back, READ_BACK)
+    found = made.groupBy("conv_id").agg(ordered.alias("windows")).select("conv_id", read("windows").alias("found"))
+    return found.select("conv_id", "found.*")
