@@ -62,3 +62,16 @@ def double_text(col: Column) -> Column:
 def double_text_or(col: Column, marker: str) -> Column:
     """Number text, or `marker` when the value is NULL."""
     return F.coalesce(double_text(col), F.lit(marker))
+
+
+def share_sum(share: Column) -> Column:
+    """The sum of shares of one whole, the same whatever order Spark adds them in.
+
+    Adding doubles rounds differently in each order, so pages with equal in-links could get ranks that
+    differ in their last bits. Here each share is cut into two whole numbers, which add exactly: units
+    of 2**-60, and what is left in units of 2**-90. The total may reach 8.
+    """
+    scaled = share * 2.0**60
+    units = F.floor(scaled)
+    rest = F.floor((scaled - units) * 2.0**30)
+    return F.sum(units) / 2.0**60 + F.sum(rest) / 2.0**90

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Characters U+0000 through U+0020: the set a Java-style trim removes.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits with an optional fraction, optional exponent. Ends with \z, as $ would
+# also match before a final line separator such as U+2028.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def trim_control(col: Column) -> Column:

@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cirrus.functions.numbers import share_sum
+
 ALPHA = 0.15
 ROUNDS = 10
 
@@ -93,7 +95,7 @@ def update_ranks(nodes: DataFrame, inflow: DataFrame, mass: float, n: int, alpha
 def rank_inflow(ranks: DataFrame, weighted: DataFrame) -> DataFrame:
     """(page, inflow): rank received through in-links, each sender's rank split by its out-degree."""
     joined = ranks.join(weighted, ranks["page"] == weighted["src"])
-    return joined.groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+    return joined.groupBy(F.col("dst").alias("page")).agg(share_sum(F.col("rank") * F.col("w")).alias("inflow"))
 
 
 def dangling_mass(ranks: DataFrame, dangling: DataFrame) -> DataFrame:
@@ -107,20 +109,14 @@ def total_rank(ranks: DataFrame) -> DataFrame:
     return ranks.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"))
 
 
-# Fewest edges per partition of the rank loop; small graphs run as a few tasks.
-EDGES_PER_PARTITION = 20_000
-
-# Fewest loop partitions for which rounds are stored as bucketed tables.
-BUCKETED_ROUNDS_MIN_PARTITIONS = 8
+# Edges per partition of the rank loop.
+EDGES_PER_PARTITION = 100_000
 
 
-def loop_partitions(df: DataFrame, rows: int, partitions: int | None = None) -> int:
-    """Partition count for a loop over `rows` rows: `partitions` if given, otherwise enough for
-    :data:`EDGES_PER_PARTITION` rows each, capped by ``spark.sql.shuffle.partitions``."""
-    if partitions:
-        return int(partitions)
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-rows // EDGES_PER_PARTITION)))
+def loop_partitions(rows: int, partitions: int | None = None) -> int:
+    """Partition count for a loop over `rows` rows: `partitions` if given, otherwise one for each
+    :data:`EDGES_PER_PARTITION` rows."""
+    return int(partitions or max(1, -(-rows // EDGES_PER_PARTITION)))
 
 
 class RankGraph:
@@ -135,7 +131,7 @@ class RankGraph:
     key = "page"
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, partitions: int | None = None):
-        self.partitions = loop_partitions(vertices, edges.count(), partitions)
+        self.partitions = loop_partitions(edges.count(), partitions)
         degrees = out_degrees(edges)
         nodes = vertices.join(degrees, vertices["page"] == degrees["src"], "left").select(
             vertices["page"], F.col("out_degree").isNull().alias("dangling")
@@ -154,8 +150,8 @@ class RankGraph:
         counts = self.nodes.agg(
             F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), F.lit(1))).alias("d")
         ).first()
-        self.n = int(counts["n"])
-        self.start_mass = counts["d"] / self.n if self.n else 0.0
+        self.n = int(counts["n"]) or 1  # an empty graph has no rows to share the rank among
+        self.start_mass = counts["d"] / self.n
         # Materialize the edge cache now, so every round's plan sees its final partitioning.
         self.weighted.count()
 
@@ -166,7 +162,7 @@ class RankGraph:
     def step(self, ranks: DataFrame, mass: float, alpha: float = ALPHA) -> DataFrame:
         """One round, from (page, dangling, rank) to the same columns, given the dangling mass."""
         joined = ranks.select("page", "rank").join(self.weighted.hint("merge"), F.col("page") == F.col("src"))
-        inflow = joined.groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+        inflow = joined.groupBy(F.col("dst").alias("page")).agg(share_sum(F.col("rank") * F.col("w")).alias("inflow"))
         return update_ranks(self.nodes, inflow, mass, self.n, alpha)
 
     def release(self) -> None:
@@ -250,12 +246,10 @@ def _bucket_count(spark, partitions: int | None) -> int:
     """Buckets for stored rounds, or 0 for plain files.
 
     Bucketed rounds register a table in the session catalog, so they are used only with the
-    session's own in-memory catalog, never a shared metastore; and on few partitions a shuffle of
-    the ranks costs less than keeping a table per round.
+    session's own in-memory catalog, never a shared metastore.
     """
     private_catalog = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
-    large = bool(partitions) and partitions >= BUCKETED_ROUNDS_MIN_PARTITIONS
-    return int(partitions) if private_catalog and large else 0
+    return int(partitions or 0) if private_catalog else 0
 
 
 def iterate(
@@ -273,9 +267,8 @@ def iterate(
     (``DataFrame.observe``), so a round costs one Spark job. `store(k, ranks)` writes round k and
     returns it read back; the default is :class:`RoundFiles`, in the shared checkpoint folder, so a
     lost executor costs at most the current round. The shuffle partition count is held at the
-    model's partition count while the rounds run. On :data:`BUCKETED_ROUNDS_MIN_PARTITIONS` or more
-    partitions, and with the session's in-memory catalog, the rounds are also bucketed on the
-    model's key, so the only shuffle left in a round is the per-task inflow sums.
+    model's partition count while the rounds run. With the session's in-memory catalog, the rounds are
+    also bucketed on the model's key, so the only shuffle left in a round is the per-task inflow sums.
     """
     spark = ranks.sparkSession
     partitions = getattr(model, "partitions", None)
@@ -319,7 +312,8 @@ def pagerank_until_converged(
 
     The update contracts by (1 - alpha) per round, so a change below `tolerance` bounds the distance
     to the fixed point by about tolerance * (1 - alpha) / alpha relative. The change is gathered
-    with the round itself, by a co-partitioned join of the old and new ranks.
+    with the round itself, by a co-partitioned join of the old and new ranks. Raises RuntimeError when
+    `max_rounds` rounds don't get there.
     """
     graph = RankGraph(vertices, edges, partitions)
     spark = vertices.sparkSession
@@ -344,6 +338,9 @@ def pagerank_until_converged(
             mass = float(metrics["mass"]) if metrics.get("mass") is not None else 0.0
             if metrics.get("change") is None or metrics["change"] < tolerance:
                 break
+        else:
+            graph.release()
+            raise RuntimeError(f"ranks still changed by more than {tolerance} after {max_rounds} rounds")
     graph.release()
     return ranks.select("page", "rank", F.lit(rounds).cast("int").alias("rounds"))
 

@@ -11,17 +11,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrus.functions.numbers import share_sum
 from cirrus.operators.graph import ALPHA, ROUNDS, iterate, loop_partitions
 
 # Bits monotonically_increasing_id reserves for the row position inside a partition.
 _ROW_BITS = 33
 
-# Largest vector, in bytes, copied to every task by the row-wise product.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-# Estimated in-memory bytes per (id, x) row of a broadcast vector.
-VECTOR_ROW_BYTES = 32
-
 
 def dense_ids(vertices: DataFrame, partitions: int | None = None) -> DataFrame:
     """(page, id): 0-based position of each page in ascending name order (UTF-8 byte order).
@@ -112,23 +107,16 @@ def dangling_ids(ids: DataFrame, matrix: DataFrame) -> DataFrame:
     return ids.select("id").join(matrix.select(F.col("j").alias("id")).distinct(), "id", "left_anti")
 
 
-def fits_broadcast(rows: int, row_bytes: int = VECTOR_ROW_BYTES, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether a table of `rows` rows is small enough to copy to every task."""
-    return rows * row_bytes <= limit
-
-
-def matvec_by_row(matrix: DataFrame, vector: DataFrame, vector_rows: int, default: float = 0.0) -> DataFrame:
+def matvec_by_row(matrix: DataFrame, vector: DataFrame, default: float = 0.0) -> DataFrame:
     """(i, y) = sum over cells of w * x(j), one dot product per matrix row.
 
-    The vector is copied to every task when `vector_rows` fits :data:`BROADCAST_LIMIT_BYTES`; with
-    the matrix partitioned on i, the product then needs no shuffle. Larger vectors fall back to
-    :func:`matvec_by_column`. Missing vector entries count as `default`.
+    Each cell takes its entry of the vector, and the products are summed by row, within each task
+    first. Spark copies the vector to every task when it is small, and shuffles it otherwise. Missing
+    vector entries count as `default`.
     """
-    if not fits_broadcast(vector_rows):
-        return matvec_by_column(matrix, vector, default)
-    x = F.broadcast(vector.select(F.col("id").alias("j"), F.col("x")))
-    product = matrix.join(x, "j", "left").select("i", F.col("w") * F.coalesce(F.col("x"), F.lit(default)))
-    return product.toDF("i", "p").groupBy("i").agg(F.sum("p").alias("y"))
+    x = vector.select(F.col("id").alias("j"), F.col("x"))
+    product = matrix.join(x, "j", "left").select("i", (F.col("w") * F.coalesce(F.col("x"), F.lit(default))).alias("p"))
+    return product.groupBy("i").agg(F.sum("p").alias("y"))
 
 
 def matvec_by_column(matrix: DataFrame, vector: DataFrame, default: float = 0.0) -> DataFrame:
@@ -142,8 +130,7 @@ def matvec_by_column(matrix: DataFrame, vector: DataFrame, default: float = 0.0)
 class MatrixRank:
     """PageRank over ids: the matrix, the ids with a dangling flag, and the product layout.
 
-    ``layout="row"`` keeps the matrix partitioned on i and copies the rank vector to every task when
-    its size allows, so a round shuffles nothing but the new ranks' join with the ids;
+    ``layout="row"`` keeps the matrix spread by cell, sorted by row, and sums each row's products;
     ``layout="column"`` keeps the matrix partitioned and sorted on j, co-partitioned with the rank
     vector, and shuffles only the per-task partial row sums.
     """
@@ -151,7 +138,7 @@ class MatrixRank:
     def __init__(self, ids: DataFrame, matrix: DataFrame, layout: str = "row", partitions: int | None = None):
         if layout not in ("row", "column"):
             raise ValueError("layout must be 'row' or 'column'")
-        self.partitions = loop_partitions(ids, matrix.count(), partitions)
+        self.partitions = loop_partitions(matrix.count(), partitions)
         dangling = dangling_ids(ids, matrix).select("id", F.lit(True).alias("dangling"))
         nodes = ids.select("id").join(dangling, "id", "left").select(
             "id", F.coalesce(F.col("dangling"), F.lit(False)).alias("dangling")
@@ -162,15 +149,16 @@ class MatrixRank:
         counts = self.nodes.agg(
             F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), F.lit(1))).alias("d")
         ).first()
-        self.n = int(counts["n"])
-        self.start_mass = counts["d"] / self.n if self.n else 0.0
-        self.layout = "row" if layout == "row" and fits_broadcast(self.n) else "column"
+        self.n = int(counts["n"]) or 1  # an empty matrix has no rows to share the rank among
+        self.start_mass = counts["d"] / self.n
+        self.layout = layout
         self.key = "id"
-        key = "i" if self.layout == "row" else "j"
+        # by row, a hub's long row is spread over the partitions and summed within each of them first
+        keys = ["i", "j"] if layout == "row" else ["j"]
         self.matrix = (
             matrix.select("i", "j", "w")
-            .repartition(self.partitions, key)
-            .sortWithinPartitions(key)
+            .repartition(self.partitions, *keys)
+            .sortWithinPartitions(*keys)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         # Materialize the matrix cache now, so every round's plan sees its final partitioning.
@@ -180,13 +168,11 @@ class MatrixRank:
         return self.nodes.select("id", "dangling", F.lit(1.0 / self.n).alias("rank"))
 
     def step(self, ranks: DataFrame, mass: float, alpha: float = ALPHA) -> DataFrame:
-        vector = ranks.select("id", F.col("rank").alias("x"))
-        if self.layout == "row":
-            y = matvec_by_row(self.matrix, vector, self.n)
-        else:
-            x = vector.select(F.col("id").alias("j"), "x")
-            product = self.matrix.join(x.hint("merge"), "j").select("i", (F.col("w") * F.col("x")).alias("p"))
-            y = product.groupBy("i").agg(F.sum("p").alias("y"))
+        x = ranks.select(F.col("id").alias("j"), F.col("rank").alias("x"))
+        if self.layout == "column":
+            x = x.hint("merge")  # both sides are already partitioned on j
+        product = self.matrix.join(x, "j").select("i", (F.col("w") * F.col("x")).alias("p"))
+        y = product.groupBy("i").agg(share_sum(F.col("p")).alias("y"))
         joined = self.nodes.join(y.withColumnRenamed("i", "id").hint("merge"), "id", "left")
         rank = F.lit(alpha / self.n) + F.lit(1.0 - alpha) * (F.lit(mass / self.n) + F.coalesce(F.col("y"), F.lit(0.0)))
         return joined.select("id", "dangling", rank.alias("rank"))

@@ -173,22 +173,23 @@ LINK_OUTCOMES = ("absolute", "not_relative", "fragment", "not_html", "empty_name
 def link_outcomes(accepted: DataFrame) -> DataFrame:
     """(carried..., pos, href, outcome): why each harvested href did or did not become an edge.
 
-    The rule is that of :func:`resolve_links`, applied to the decoded text: ``absolute`` (a URL
+    ``resolved`` are exactly the hrefs that :func:`resolve_links` turns into edges. The others are
+    explained on the decoded text: ``absolute`` (a URL
     scheme or a leading '/'), ``not_relative`` (no leading '.'), ``fragment`` (holds '#'),
     ``not_html`` (does not end in '.html'), ``empty_name`` and ``tilde`` (the last path segment
-    before '.html' is empty or holds '~'), else ``resolved``.
+    before '.html' is empty or holds '~').
     """
     carried = _carried(accepted, ["page", "hrefs"])
     exploded = accepted.select(*carried, F.posexplode("hrefs").alias("pos", "href"))
     text = decode_or_keep(F.col("href"))
     name = F.regexp_extract(text, r"(?s)/([^/]*)\.html\z", 1)
     outcome = (
-        F.when(text.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|/)"), F.lit("absolute"))
+        F.when(F.regexp_extract(text, LINK_TARGET_PATTERN, 1) != F.lit(""), F.lit("resolved"))
+        .when(text.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|/)"), F.lit("absolute"))
         .when(~text.startswith("."), F.lit("not_relative"))
         .when(text.contains("#"), F.lit("fragment"))
         .when(~text.rlike(r"(?s)/[^/]*\.html\z"), F.lit("not_html"))
         .when(name == F.lit(""), F.lit("empty_name"))
-        .when(name.contains("~"), F.lit("tilde"))
-        .otherwise(F.lit("resolved"))
+        .otherwise(F.lit("tilde"))
     )
     return exploded.select(*carried, F.col("pos").cast("int").alias("pos"), "href", outcome.alias("outcome"))

@@ -10,22 +10,15 @@ from cirrus.functions.numbers import double_text
 TOP_K = 100
 
 
-def rank_key(rank_col: str = "rank"):
-    """The rank rounded to 12 significant digits, so sums that differ only in their last bits tie."""
-    return F.format_string("%.11e", F.col(rank_col)).cast("double")
-
-
 def top_k(ranks: DataFrame, k: int = TOP_K, name_col: str = "page", rank_col: str = "rank") -> DataFrame:
     """(position, name, rank): the k highest ranks, ties settled by name descending.
 
     Spark plans ``orderBy().limit()`` as a per-task top-k followed by a merge of k rows per task, so
     no task sorts the whole input; the position is then numbered over those k rows only.
     """
-    key = rank_key(rank_col)
-    best = ranks.select(name_col, rank_col, key.alias("_key")).orderBy(
-        F.col("_key").desc(), F.col(name_col).desc()
-    ).limit(k)
-    order = Window.orderBy(F.col("_key").desc(), F.col(name_col).desc())
+    by_rank = F.col(rank_col).desc(), F.col(name_col).desc()
+    best = ranks.select(name_col, rank_col).orderBy(*by_rank).limit(k)
+    order = Window.orderBy(*by_rank)
     return best.select(
         F.row_number().over(order).cast("int").alias("position"), F.col(name_col), F.col(rank_col)
     )

@@ -103,7 +103,7 @@ def parse_readings(
         F.when(date_text.rlike("^[0-9]{8}$"), F.try_to_date(date_text, "yyyyMMdd")).alias("obs_date"),
         F.when(year_text.rlike("^[0-9]{4}$"), year_text.cast("int")).alias("year"),
         F.upper(trim_control(_field(line, 2))).alias("element"),
-        trim_control(_field(line, 3)).cast("double").alias("value"),
+        trim_control(_field(line, 3)).try_cast("double").alias("value"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cirrus.operators import graph as G
 from cirrus.operators import matrix as M
@@ -64,7 +65,7 @@ def top_pages_job(
     """
     _refuse_existing(spark, output_path, overwrite)
     graph_root = graph_path or storage.shared_work_dir(spark, "link-graph")
-    link_graph_job(spark, dump_paths, graph_root, overwrite=True)
+    link_graph_job(spark, dump_paths, graph_root, overwrite=overwrite or graph_path is None)
     vertices = spark.read.parquet(f"{graph_root}/vertices")
     edges = spark.read.parquet(f"{graph_root}/edges")
     top = R.top_k(G.pagerank(vertices, edges), k).checkpoint(eager=True)
@@ -83,14 +84,16 @@ def _matrix_top_pages(
 ) -> DataFrame:
     _refuse_existing(spark, output_path, overwrite)
     root = (tables_path or storage.shared_work_dir(spark, f"matrix-{layout}")).rstrip("/")
-    link_graph_job(spark, dump_paths, f"{root}/graph", overwrite=True)
+    own = overwrite or tables_path is None
+    mode = "overwrite" if own else "errorifexists"
+    link_graph_job(spark, dump_paths, f"{root}/graph", overwrite=own)
     vertices = spark.read.parquet(f"{root}/graph/vertices")
     edges = spark.read.parquet(f"{root}/graph/edges")
-    M.dense_ids(vertices).write.mode("overwrite").parquet(f"{root}/ids")
+    M.dense_ids(vertices).write.mode(mode).parquet(f"{root}/ids")
     ids = spark.read.parquet(f"{root}/ids")
-    M.transition_matrix(M.encode_edges(edges, ids)).write.mode("overwrite").parquet(f"{root}/matrix")
+    M.transition_matrix(M.encode_edges(edges, ids)).write.mode(mode).parquet(f"{root}/matrix")
     matrix = spark.read.parquet(f"{root}/matrix")
-    M.dangling_ids(ids, matrix).write.mode("overwrite").parquet(f"{root}/dangling")
+    M.dangling_ids(ids, matrix).write.mode(mode).parquet(f"{root}/dangling")
     ranks = M.pagerank_by_matrix(ids, matrix, layout=layout)
     top = R.top_k(M.decode_ids(ranks, ids), k).checkpoint(eager=True)
     write_ranking(top, output_path, "space", overwrite)
@@ -155,6 +158,14 @@ def _finished_rounds(spark: SparkSession, rounds_root: str) -> list[int]:
     return sorted(done)
 
 
+def _graph_identity(vertices: DataFrame, edges: DataFrame, alpha: float) -> str:
+    """Text that differs between graphs, and between values of alpha."""
+    parts = []
+    for table in (vertices.select("page"), edges.select("src", "dst")):
+        parts += table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return ":".join(map(str, [*parts, alpha]))
+
+
 def pagerank_restartable_job(
     spark: SparkSession,
     graph_path: str,
@@ -168,12 +179,20 @@ def pagerank_restartable_job(
     Each finished round k is stored as ``<output>/rounds/round=<k>``; Spark's ``_SUCCESS`` file marks it
     complete, so a round cut short is computed again and no round is applied twice. The final ranks
     go to ``<output>/ranks``. `stop_after` ends this run after that many new rounds (a planned stop);
-    the function then returns None.
+    the function then returns None. Rounds belong to one graph and one alpha: with others, the job
+    refuses an output that already holds rounds.
     """
     root = output_path.rstrip("/")
     rounds_root = f"{root}/rounds"
     vertices = spark.read.parquet(f"{graph_path.rstrip('/')}/vertices")
     edges = spark.read.parquet(f"{graph_path.rstrip('/')}/edges").select("src", "dst")
+    identity, marker = _graph_identity(vertices, edges, alpha), f"{root}/_graph"
+    if not storage.exists(spark, marker):
+        if storage.exists(spark, rounds_root):
+            raise ValueError(f"{rounds_root} holds rounds of an unknown graph")
+        storage.write_marker(spark, marker, identity)
+    elif storage.read_marker(spark, marker) != identity:
+        raise ValueError(f"{rounds_root} holds rounds of another graph or alpha")
     graph = G.RankGraph(vertices, edges)
     finished = [k for k in _finished_rounds(spark, rounds_root) if k <= rounds]
     last = finished[-1] if finished else 0

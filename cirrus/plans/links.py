@@ -225,7 +225,7 @@ def matvec_by_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The matrix times the uniform vector, one dot product per row."""
     ig = _id_graph(spark, tables_dir)
     n = ig.ids.count()
-    return M.matvec_by_row(ig.matrix, _uniform_vector(ig.ids, n), n)
+    return M.matvec_by_row(ig.matrix, _uniform_vector(ig.ids, n))
 
 
 def matvec_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:

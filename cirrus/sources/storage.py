@@ -42,11 +42,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file at `path`, replacing it if present."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    """Create a small file at `path`, or replace it in one step, so that readers never see a part of it."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, new = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(new, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(new, jvm.org.apache.hadoop.fs.Path(path), options)
 
 
 class _Stream(RawIOBase):

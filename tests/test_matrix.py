@@ -28,7 +28,7 @@ def test_matrix_laws_and_agreement(spark):
     unpacked_rows = M.unpack_rows(M.matrix_rows(ig.matrix))
     assert sorted(map(tuple, unpacked_rows.collect())) == sorted(map(tuple, ig.matrix.select("i", "j", "w").collect()))
     x = ig.ids.select("id", F.lit(1.0 / n).alias("x"))
-    by_row = {r.i: r.y for r in M.matvec_by_row(ig.matrix, x, n).collect()}
+    by_row = {r.i: r.y for r in M.matvec_by_row(ig.matrix, x).collect()}
     by_col = {r.i: r.y for r in M.matvec_by_column(ig.matrix, x).collect()}
     assert by_row.keys() == by_col.keys()
     assert max(abs(by_row[i] - by_col[i]) for i in by_row) < 1e-15

@@ -154,3 +154,11 @@ def test_means_do_not_depend_on_partitioning(spark):
     base = rows(W.station_min_max_means(W.parse_readings(lines)), 12)
     for parts in (1, 5):
         assert rows(W.station_min_max_means(W.parse_readings(lines.repartition(parts))), 12) == base
+
+
+def test_line_separators_after_a_number_make_it_unreadable(spark):
+    from cirrus.operators import weather as W
+
+    lines = spark.createDataFrame([(f"S,19900101,TMAX,12{end}",) for end in ("", "\u2028", "\u2029", "\u0085")], "line string")
+    assert [r.value for r in W.parse_readings(lines).collect()] == [12.0]
+    assert W.reading_rejects(lines).count() == 3
