@@ -41,6 +41,30 @@ def approx_distinct_words(tokens: DataFrame, relative_sd: float = 0.01) -> DataF
     )
 
 
+def word_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """(word, next_word, n): how often each word is followed by another in the same line.
+
+    Empty tokens are skipped, so two words with several spaces between them are neighbours.
+    """
+    words = lines.select(F.filter(split_keep_inner(F.col(line_col)), lambda w: w != F.lit("")).alias("words"))
+    pairs = words.select(F.explode(F.arrays_zip("words", F.expr("slice(words, 2, size(words))"))).alias("p"))
+    pairs = pairs.select(F.col("p")["words"].alias("word"), F.col("p")["1"].alias("next_word"))
+    return pairs.filter(F.col("next_word").isNotNull()).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def pair_lift(pairs: DataFrame) -> DataFrame:
+    """Add lift to (word, next_word, n): how many times more often the pair occurs than by chance.
+
+    lift = n * T / (a * b), with T all pair occurrences, a those with this word first and b those with this
+    word second. `pairs` is read four times, so it should be a stored table.
+    """
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    first = pairs.groupBy("word").agg(F.sum("n").cast("double").alias("a"))
+    second = pairs.groupBy("next_word").agg(F.sum("n").cast("double").alias("b"))
+    lift = F.col("n") * F.lit(float(total)) / (F.col("a") * F.col("b"))
+    return pairs.join(first, "word").join(second, "next_word").select("word", "next_word", "n", lift.alias("lift"))
+
+
 def word_count_report(counts: DataFrame) -> DataFrame:
     """``word<TAB>n`` lines, keeping the word as a sort column."""
     return counts.select(F.col("word"), F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string")).alias("line"))

@@ -12,13 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.text import is_decimal, trim_control
 
 TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
 
+DAY_ELEMENTS = ("TMIN", "TMAX", "PRCP")
+
+# Stored in place of a value that was not measured.
+MISSING_VALUE = -9999.0
+
 READING_COLUMNS = ("station_id", "obs_date", "year", "element", "value")
 
 SUMMARY_COLUMNS = ("station_id", "tmin_sum", "tmin_count", "tmax_sum", "tmax_count")
@@ -218,6 +223,66 @@ def station_year_series(year_means: DataFrame) -> DataFrame:
     return year_means.groupBy("station_id").agg(F.sort_array(F.collect_list(entry)).alias("years"))
 
 
+def day_readings(lines: DataFrame) -> DataFrame:
+    """Readings of TMIN, TMAX and PRCP with a date, and what tells whether they count.
+
+    unfit is ``flagged`` when the line has a quality flag (field 5), ``missing`` when the value stands for
+    none, otherwise NULL. seen orders the readings of one day: by loaded_at, source_file and line_no.
+    """
+    line = F.col("line")
+    flagged = _has_fields(line, 6) & (trim_control(_field(line, 5)) != F.lit(""))
+    seen = F.struct("loaded_at", "source_file", "line_no")
+    readings = parse_readings(lines.select("line", seen.alias("seen"), flagged.alias("flagged")))
+    unfit = F.when(F.col("flagged"), F.lit("flagged")).when(F.col("value") == F.lit(MISSING_VALUE), F.lit("missing"))
+    return filter_elements(readings, DAY_ELEMENTS).filter(F.col("obs_date").isNotNull()).select(
+        "station_id", "obs_date", "element", "value", "seen", unfit.alias("unfit")
+    )
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """(station_id, obs_date, tmin, tmax, prcp): of each element the last fit reading, as (seen, value)."""
+    reading = F.struct("seen", "value")
+    return readings.filter(F.col("unfit").isNull()).groupBy("station_id", "obs_date").agg(
+        *[F.max(F.when(F.col("element") == F.lit(e), reading)).alias(e.lower()) for e in DAY_ELEMENTS]
+    )
+
+
+def station_days(latest: DataFrame) -> DataFrame:
+    """(station_id, obs_date, tmin, tmax, prcp) with the values of :func:`latest_readings`."""
+    return latest.select("station_id", "obs_date", *[F.col(e.lower())["value"].alias(e.lower()) for e in DAY_ELEMENTS])
+
+
+def readings_left_out(readings: DataFrame, latest: DataFrame) -> DataFrame:
+    """The readings that :func:`station_days` leaves out, each with where it came from and the reason:
+    ``flagged``, ``missing`` or ``superseded`` by a later one."""
+    used = F.coalesce(*[F.when(F.col("element") == F.lit(e), F.col(e.lower())["seen"]) for e in DAY_ELEMENTS])
+    reason = F.coalesce("unfit", F.when(F.col("seen") < used, F.lit("superseded")))
+    judged = readings.join(latest, ["station_id", "obs_date"], "left").withColumn("reason", reason)
+    return judged.filter(F.col("reason").isNotNull()).select(
+        "seen.source_file", "seen.line_no", "seen.loaded_at", "station_id", "obs_date", "element", "value", "reason"
+    )
+
+
+def month_anomalies(days: DataFrame) -> DataFrame:
+    """How far each month's mean TMIN and TMAX at a station lies from the station's normal for that month.
+
+    The normal is the mean of all days in the same calendar month of any year. Days are summed per month first,
+    so a normal adds up one row per year.
+    """
+    month = [F.year("obs_date").alias("year"), F.month("obs_date").alias("month")]
+    sums = days.groupBy("station_id", *month).agg(
+        *[f(e).alias(f"{e}_{name}") for e in ("tmin", "tmax") for name, f in (("sum", F.sum), ("count", F.count))]
+    )
+    years = Window.partitionBy("station_id", "month")
+    columns = []
+    for e in ("tmin", "tmax"):
+        total, count = F.col(f"{e}_sum"), F.col(f"{e}_count")
+        mean = F.try_divide(total, count)
+        normal = F.when(count > 0, F.try_divide(F.sum(total).over(years), F.sum(count).over(years)))
+        columns += [mean.alias(f"mean_{e}"), normal.alias(f"normal_{e}"), (mean - normal).alias(f"anomaly_{e}")]
+    return sums.filter("tmin_count + tmax_count > 0").select("station_id", "year", "month", *columns)
+
+
 def file_year(source_file: Column) -> Column:
     """The four digits after ``by_year/`` in a by-year file path, as an int (NULL if absent)."""
     digits = F.regexp_extract(source_file, r"by_year/([0-9]{4})/", 1)

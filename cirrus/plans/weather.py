@@ -284,3 +284,52 @@ def station_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_divide(F.col("tmin_sum"), F.col("tmin_count")).alias("mean_tmin"),
         F.try_divide(F.col("tmax_sum"), F.col("tmax_count")).alias("mean_tmax"),
     )
+
+
+# DuckDB: one row per station and day, from the last reading that is neither flagged nor missing.
+STATION_DAYS_SQL = PARSED_LINES_SQL + r"""
+, fit AS (
+  SELECT r.*, j.loaded_at FROM readings r JOIN judged j USING (source_file, line_no)
+  WHERE r.element IN ('TMIN', 'TMAX', 'PRCP') AND r.obs_date IS NOT NULL AND r.value <> -9999
+    AND regexp_full_match(coalesce(string_split(j.line, ',')[6], ''), '[\x00-\x20]*')
+), latest AS (
+  SELECT * FROM fit
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element
+                             ORDER BY loaded_at DESC, source_file DESC, line_no DESC) = 1
+)
+SELECT station_id, obs_date,
+       max(CASE WHEN element = 'TMIN' THEN value END) AS tmin,
+       max(CASE WHEN element = 'TMAX' THEN value END) AS tmax,
+       max(CASE WHEN element = 'PRCP' THEN value END) AS prcp
+FROM latest GROUP BY station_id, obs_date
+"""
+
+# DuckDB: monthly means against the mean of all days in the same calendar month.
+STATION_MONTH_ANOMALIES_SQL = "WITH days AS (" + STATION_DAYS_SQL + """), normals AS (
+  SELECT station_id, month(obs_date) AS month, avg(tmin) AS normal_tmin, avg(tmax) AS normal_tmax FROM days GROUP BY ALL
+), months AS (
+  SELECT station_id, year(obs_date) AS year, month(obs_date) AS month, avg(tmin) AS mean_tmin, avg(tmax) AS mean_tmax
+  FROM days GROUP BY ALL
+)
+SELECT station_id, year, month,
+       mean_tmin, CASE WHEN mean_tmin IS NOT NULL THEN normal_tmin END AS normal_tmin, mean_tmin - normal_tmin AS anomaly_tmin,
+       mean_tmax, CASE WHEN mean_tmax IS NOT NULL THEN normal_tmax END AS normal_tmax, mean_tmax - normal_tmax AS anomaly_tmax
+FROM months JOIN normals USING (station_id, month)
+WHERE mean_tmin IS NOT NULL OR mean_tmax IS NOT NULL
+"""
+
+
+def station_days(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Clean daily TMIN, TMAX and PRCP per station, stored by year, with the readings left out beside it."""
+    from cirrus.plans.weather_jobs import store_station_days
+
+    path = output_path or storage.shared_work_dir(spark, "station-days")
+    return store_station_days(tables.weather_lines(spark, tables_dir), path)
+
+
+def station_month_anomalies(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """How far each month's mean TMIN and TMAX at a station lies from its long-term mean, as a stored table."""
+    from cirrus.plans.weather_jobs import store_month_anomalies
+
+    path = output_path or storage.shared_work_dir(spark, "month-anomalies")
+    return store_month_anomalies(tables.weather_lines(spark, tables_dir), path)

@@ -124,6 +124,47 @@ def write_readings_by_year_job(spark: SparkSession, readings: DataFrame, table_p
     return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("readings"))
 
 
+def store_station_days(lines: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
+    """Store the clean daily table of weather lines and, apart from it, the readings left out.
+
+    ``<output>/days`` holds one row per station and day, partitioned by year; ``<output>/left_out`` holds the
+    flagged, missing and superseded readings with their reason. Returns the stored days.
+    """
+    spark, root = lines.sparkSession, output_path.rstrip("/")
+    mode = "overwrite" if overwrite else "errorifexists"
+    stored = storage.shared_work_dir(spark, "latest-readings")
+    readings = W.day_readings(lines)
+    W.latest_readings(readings).write.parquet(stored)
+    latest = spark.read.parquet(stored)
+    days = W.station_days(latest).withColumn("year", F.year("obs_date"))
+    days = days.repartitionByRange("year", "station_id", "obs_date")
+    days.write.mode(mode).partitionBy("year").parquet(f"{root}/days")
+    W.readings_left_out(readings, latest).write.mode(mode).parquet(f"{root}/left_out")
+    storage.delete_own(spark, stored)
+    return spark.read.parquet(f"{root}/days").drop("year")
+
+
+def station_days_job(
+    spark: SparkSession, input_paths: str | Sequence[str], output_path: str, overwrite: bool = False
+) -> DataFrame:
+    """Read all by-year files as one input and store the clean daily table (see :func:`store_station_days`)."""
+    return store_station_days(files.read_weather_deliveries(spark, input_paths), output_path, overwrite)
+
+
+def store_month_anomalies(lines: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
+    """Store how far each month at each station was from normal, from the clean days of weather lines."""
+    days = W.station_days(W.latest_readings(W.day_readings(lines)))
+    W.month_anomalies(days).write.mode("overwrite" if overwrite else "errorifexists").parquet(output_path)
+    return lines.sparkSession.read.parquet(output_path)
+
+
+def station_month_anomalies_job(
+    spark: SparkSession, input_paths: str | Sequence[str], output_path: str, overwrite: bool = False
+) -> DataFrame:
+    """Read all by-year files as one input and store each month's distance from normal."""
+    return store_month_anomalies(files.read_weather_deliveries(spark, input_paths), output_path, overwrite)
+
+
 def load_audit(weather_lines: DataFrame) -> DataFrame:
     """Per delivered file: loaded_at, lines, readings, rejects, late readings and repeated lines."""
     line = F.col("line")

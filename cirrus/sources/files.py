@@ -43,6 +43,23 @@ def read_weather_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     return read_lines(spark, paths, "source_file", "line")
 
 
+def read_weather_deliveries(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(source_file, line_no, loaded_at, line) from by-year CSV files, for jobs in which later lines win.
+
+    loaded_at is the time the file was last changed. line_no is no number here but a pair that orders the
+    lines of a file: where the split starts that holds the line, and the line's place in it.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(_as_list(paths))
+    return raw.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")
+        ).alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(source_file, line) from plain text files."""
     return read_lines(spark, paths, "source_file", "line")

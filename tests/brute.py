@@ -75,3 +75,37 @@ def pagerank(vertices, edges, rounds=10, alpha=0.15):
             inflow[d] = inflow.get(d, 0.0) + r[s] / out[s]
         r = {v: alpha / n + (1 - alpha) * (mass / n + inflow.get(v, 0.0)) for v in vertices}
     return r
+
+
+def related(edges, k=10):
+    """{page: [(related, common, similarity)]} by comparing every two pages."""
+    linking = {}
+    for s, d in edges:
+        linking.setdefault(d, set()).add(s)
+    found = {}
+    for p, a in linking.items():
+        shared = [(len(a & b) / len(a | b), q, len(a & b)) for q, b in linking.items() if q != p and a & b]
+        if shared:
+            found[p] = [(q, n, x) for x, q, n in sorted(shared, reverse=True)[:k]]
+    return found
+
+
+def traps(vertices, edges):
+    """{page: (group_name, group_pages, trap)} by following the links from every page."""
+    out = {v: set() for v in vertices}
+    for s, d in edges:
+        out[s].add(d)
+    reach = {}
+    for v in vertices:
+        seen, todo = {v}, [v]
+        while todo:
+            for w in out[todo.pop()] - seen:
+                seen.add(w)
+                todo.append(w)
+        reach[v] = seen
+    found = {}
+    for v in vertices:
+        group = {w for w in reach[v] if v in reach[w]}
+        ends = set().union(*[out[w] for w in group])
+        found[v] = (min(group), len(group), bool(ends) and ends <= group)
+    return found

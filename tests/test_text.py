@@ -83,3 +83,19 @@ def test_tokenize_random_lines_match_split_rules(spark):
         expected = java_split_on_space(line)
         tokens = [got.get(i, {})[p] for p in sorted(got.get(i, {}))]
         assert tokens == expected, repr(line)
+
+
+def test_word_pairs_of_files(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("a b  a b\n\n   \n b\nb\tc a \n")
+    pairs = {(r.word, r.next_word): (r.n, r.lift) for r in text.word_pairs_job(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert pairs == {("a", "b"): (2, 2.0), ("b", "a"): (1, 2.0), ("b\tc", "a"): (1, 2.0)}
+
+
+def test_word_pairs_match_duckdb(spark, duck):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/corpus_lines.parquet")
+    got = T.pair_lift(T.word_pairs(lines).checkpoint())
+    assert rows(got) == rows(duck("sf0.01", text.WORD_PAIRS_SQL))

@@ -162,3 +162,39 @@ def test_line_separators_after_a_number_make_it_unreadable(spark):
     lines = spark.createDataFrame([(f"S,19900101,TMAX,12{end}",) for end in ("", "\u2028", "\u2029", "\u0085")], "line string")
     assert [r.value for r in W.parse_readings(lines).collect()] == [12.0]
     assert W.reading_rejects(lines).count() == 3
+
+
+def test_days_and_anomalies_match_duckdb(spark, duck):
+    folder = data_dir("sf0.01")
+    assert rows(weather.station_days(spark, folder)) == rows(duck("sf0.01", weather.STATION_DAYS_SQL))
+    got = rows(weather.station_month_anomalies(spark, folder), 6)
+    expected = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in duck("sf0.01", weather.STATION_MONTH_ANOMALIES_SQL)]
+    assert len(got) == len(expected)
+    for a, b in zip(got, sorted(expected, key=repr)):
+        assert a[:3] == b[:3] and all(x == y or abs(x - y) < 1e-5 for x, y in zip(a[3:], b[3:]))
+
+
+def test_days_of_files_and_what_they_leave_out(spark, scratch):
+    import os
+
+    # Made-up deliveries for the test: a correction, a flagged and a missing value, and a later delivery.
+    deliveries = {
+        "a.csv": ["S,19910101,TMAX,1,,,E,", "S,19910101,tmax,2,,,E,", "S,19910101,TMAX,9,, X,E,", "S,19910101,PRCP,-9999", "S,19910102,SNOW,5"],
+        "b.csv": ["S,19910102,TMIN,4", "S,19910102,TMIN,3"],
+        "c.csv": ["S,19910102,TMIN,7"],
+    }
+    os.makedirs(f"{scratch}/in")
+    for age, (name, lines) in enumerate(deliveries.items()):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+        os.utime(f"{scratch}/in/{name}", (10**9 - 100 * (age == 2), 10**9 - 100 * (age == 2)))
+    days = weather_jobs.station_days_job(spark, f"{scratch}/in", f"{scratch}/out")
+    assert [(str(r.obs_date), r.tmin, r.tmax, r.prcp) for r in days.orderBy("obs_date").collect()] == [
+        ("1991-01-01", None, 2.0, None), ("1991-01-02", 3.0, None, None),
+    ]
+    left_out = spark.read.parquet(f"{scratch}/out/left_out").collect()
+    assert sorted((r.reason, r.element, r.value) for r in left_out) == [
+        ("flagged", "TMAX", 9.0), ("missing", "PRCP", -9999.0),
+        ("superseded", "TMAX", 1.0), ("superseded", "TMIN", 4.0), ("superseded", "TMIN", 7.0),
+    ]
+    assert os.path.isdir(f"{scratch}/out/days/year=1991")
