@@ -13,12 +13,6 @@ from cirrus.sources import files, reports, storage
 
 NULL_MARKER = "None"
 
-# Size bound for copying the merged-file ledger to every task.
-LEDGER_BROADCAST_BYTES = 32 * 1024 * 1024
-
-# Estimated bytes per ledger row (one file path).
-LEDGER_ROW_BYTES = 256
-
 
 def station_tmax_report(means: DataFrame, separator: str = " : ", mean_col: str = "mean_tmax") -> DataFrame:
     """``station : mean`` lines (or ``station:mean`` with ``separator=":"``) from (station_id, mean)."""
@@ -206,19 +200,14 @@ def upsert_snapshot_job(
             raise ValueError("the store is empty; pass the initial snapshot")
         snapshot = initial_snapshot.select(*W.SUMMARY_COLUMNS)
         ledger = spark.createDataFrame([], "source_file string")
-    ledger = ledger.persist()
-    merged_files = ledger.count()
-    kept = ledger
-    # The ledger holds one row per merged file. Broadcast it when it is small, so a file holding a
-    # large share of the lines is filtered where it is read; otherwise a shuffle anti-join.
-    if merged_files * LEDGER_ROW_BYTES <= LEDGER_BROADCAST_BYTES:
-        ledger = F.broadcast(ledger)
-    new_lines = lines.join(ledger, "source_file", "left_anti")
-    merged = W.merge_summaries(snapshot, W.summarize(W.parse_readings(new_lines)))
-    new_ledger = ledger.unionByName(new_lines.select("source_file")).distinct()
     target = f"{store_path.rstrip('/')}/v={version + 1}"
+    # The files to merge are listed once and stored, so a file that arrives meanwhile waits for the next run.
+    new_files = lines.select("source_file").distinct().join(ledger, "source_file", "left_anti")
+    new_files.write.mode("overwrite").parquet(f"{target}/new_files")
+    new_files = spark.read.parquet(f"{target}/new_files")
+    new_lines = lines.join(new_files, "source_file", "left_semi")
+    merged = W.merge_summaries(snapshot, W.summarize(W.parse_readings(new_lines)))
     merged.write.mode("overwrite").parquet(f"{target}/snapshot")
-    new_ledger.write.mode("overwrite").parquet(f"{target}/ledger")
+    ledger.unionByName(new_files).write.mode("overwrite").parquet(f"{target}/ledger")
     storage.write_marker(spark, current_marker, str(version + 1))
-    kept.unpersist()
     return spark.read.parquet(f"{target}/snapshot")

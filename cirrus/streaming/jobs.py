@@ -2,7 +2,7 @@
 
 Each job reads new files with Spark's file stream source (oldest modification time first, at most
 `files_per_batch` files per micro-batch), aggregates them with a stateful streaming aggregation kept
-in the checkpoint, and upserts the changed keys into a versioned result table
+in the checkpoint, and adds the changed keys to a result table
 (:mod:`cirrus.streaming.tables`). No watermark is set: a late reading updates its own year however
 late it arrives, and the state holds one row per key.
 """
@@ -16,6 +16,8 @@ from cirrus.operators import text as T
 from cirrus.operators import weather as W
 from cirrus.streaming.tables import read_current, run_available
 
+FILES_PER_BATCH = 1000
+
 
 def _stream_lines(spark: SparkSession, input_glob: str, files_per_batch: int) -> DataFrame:
     return (
@@ -27,7 +29,7 @@ def _stream_lines(spark: SparkSession, input_glob: str, files_per_batch: int) ->
 
 
 def word_count_stream(
-    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame | None:
     """Bring the (word, n) table up to date with every text file available now."""
     tokens = T.tokenize(_stream_lines(spark, input_glob, files_per_batch), keep=[])
@@ -40,7 +42,7 @@ def _stream_readings(spark: SparkSession, input_glob: str, files_per_batch: int)
 
 
 def station_summaries_stream(
-    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame | None:
     """Bring the per-station TMIN/TMAX sums and counts up to date with every file available now."""
     summaries = W.summarize(_stream_readings(spark, input_glob, files_per_batch))
@@ -49,7 +51,7 @@ def station_summaries_stream(
 
 
 def station_min_max_means_stream(
-    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame | None:
     """Bring the per-station mean TMIN and TMAX up to date with every file available now."""
     means = W.station_min_max_means(_stream_readings(spark, input_glob, files_per_batch))
@@ -58,7 +60,7 @@ def station_min_max_means_stream(
 
 
 def station_year_means_stream(
-    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, input_glob: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame | None:
     """Bring the per-station, per-year means up to date; late readings update their own year."""
     means = W.station_year_means(_stream_readings(spark, input_glob, files_per_batch))

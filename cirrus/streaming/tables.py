@@ -1,58 +1,80 @@
-"""A result table kept current by a streaming query, one committed version per micro-batch.
+"""A result table kept current by a streaming query.
 
-Layout: ``<table>/v=<batch_id>`` holds the full table after that batch, and ``<table>/_current``
-names the last committed version. Each micro-batch merges the changed keys into the previous
-version and commits by moving ``_current`` after the write. A batch replayed after a failure finds
-its own version already committed and is skipped, or rewrites it from the same previous version,
-so no input is lost or counted twice.
+Each micro-batch adds only the rows that it changed, so its cost does not grow with the table. A reader puts them
+over the last full version. At the end of a run they are merged into a new full version.
+
+Layout:
+
+- ``<table>/v=<n>``: the full table after a run
+- ``<table>/changes/<stream>/<batch>``: rows changed since; Spark's ``_SUCCESS`` file marks a complete batch
+- ``<table>/_current``: the version in force, and which stream and which of its batches are merged in it
+
+A batch that is replayed after a failure writes the same folder again, so no input is lost or counted
+twice. A run removes the change folders it wrote itself once they are merged; a reader that was using them must
+read the table again. Earlier full versions, one for each run, stay until the table's owner removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cirrus.sources import storage
 
+BATCH = "_batch"
 
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    marker = f"{table_path.rstrip('/')}/_current"
-    if not storage.exists(spark, marker):
-        return None
-    return int(storage.read_marker(spark, marker).strip())
 
+def _state(spark: SparkSession, root: str) -> dict | None:
+    marker = f"{root}/_current"
+    return json.loads(storage.read_marker(spark, marker)) if storage.exists(spark, marker) else None
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The last committed version of the table, or None before the first batch."""
-    version = current_version(spark, table_path)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/v={version}")
 
+def _pending(spark: SparkSession, root: str, state: dict) -> dict[int, str]:
+    """Complete batches that are not merged yet, with their folders."""
+    folder = f"{root}/changes/{state['stream']}"
+    batches = {int(name): f"{folder}/{name}" for name in storage.list_names(spark, folder)}
+    return {b: path for b, path in batches.items() if b > state["batch"] and storage.exists(spark, f"{path}/_SUCCESS")}
 
-def upsert_batch(table_path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces the rows of changed keys with the batch's rows.
 
-    The batch must carry the full current value of each key it holds, as a streaming aggregation in
-    update mode emits.
-    """
+def _with_changes(spark: SparkSession, root: str, state: dict, pending: dict[int, str]) -> DataFrame | None:
+    table = spark.read.parquet(f"{root}/v={state['version']}") if state["version"] else None
+    if not pending:
+        return table
+    changes, keys = spark.read.parquet(*pending.values()), state["keys"]
+    columns = [c for c in changes.columns if c != BATCH]
+    last = F.max(F.struct(BATCH, *[c for c in columns if c not in keys])).alias("last")
+    changed = changes.groupBy(*keys).agg(last).select(*keys, "last.*").select(*columns)
+    return table.join(changed, keys, "left_anti").unionByName(changed) if table is not None else changed
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The table after the last complete batch, or None before the first."""
     root = table_path.rstrip("/")
+    state = _state(spark, root)
+    return state and _with_changes(spark, root, state, _pending(spark, root, state))
+
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = current_version(spark, root)
-        if version is not None and version >= batch_id:
-            return
-        merged = batch
-        if version is not None:
-            previous = spark.read.parquet(f"{root}/v={version}")
-            merged = previous.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        # Repartition on the key without a count, so adaptive execution sizes the files written.
-        merged.repartition(*keys).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-        storage.write_marker(spark, f"{root}/_current", str(batch_id))
+def _merge(spark: SparkSession, root: str, state: dict) -> dict:
+    """Write the changes into a new full version, and return the state that names it."""
+    pending = _pending(spark, root, state)
+    if not pending:
+        return state
+    merged = state | {"version": state["version"] + 1, "batch": max(pending)}
+    _with_changes(spark, root, state, pending).write.mode("overwrite").parquet(f"{root}/v={merged['version']}")
+    storage.write_marker(spark, f"{root}/_current", json.dumps(merged))
+    return merged
 
-    return apply
+
+def _stream_name(spark: SparkSession, checkpoint_path: str) -> str:
+    """A name kept in the checkpoint: batch numbers start again with each new checkpoint."""
+    marker = f"{checkpoint_path.rstrip('/')}/stream-name"
+    if not storage.exists(spark, marker):
+        storage.write_marker(spark, marker, uuid.uuid4().hex)
+    return storage.read_marker(spark, marker)
 
 
 def run_available(
@@ -65,15 +87,28 @@ def run_available(
 ) -> None:
     """Process every file available now, in micro-batches, then stop.
 
+    `updates` carries the full current value of each changed key, as a streaming aggregation does in update mode.
     Progress lives in `checkpoint_path`; running again later picks up only files that arrived since.
     `state_partitions` (default: the cluster's cores) is the number of state-store partitions of the
     aggregation. Spark fixes it in the checkpoint when the query first starts, so it is applied
     to the session only while the query starts.
     """
-    spark = updates.sparkSession
+    spark, root = updates.sparkSession, table_path.rstrip("/")
+    stream, state = _stream_name(spark, checkpoint_path), _state(spark, root)
+    if state is None or state["stream"] != stream:
+        version = _merge(spark, root, state)["version"] if state else 0
+        state = {"version": version, "stream": stream, "batch": -1, "keys": list(keys)}
+        storage.write_marker(spark, f"{root}/_current", json.dumps(state))
+    written = []
+
+    def add_changes(batch: DataFrame, batch_id: int) -> None:
+        path = f"{root}/changes/{stream}/{batch_id}"
+        batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(path)
+        written.append(path)
+
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(upsert_batch(table_path, keys))
+        .foreachBatch(add_changes)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
     )
@@ -87,3 +122,6 @@ def run_available(
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
+    _merge(spark, root, state)
+    for path in written:
+        storage.delete_own(spark, path)

@@ -6,6 +6,7 @@ from cirrus.operators import graph as G
 from cirrus.plans import graph_jobs, links, weather, weather_jobs
 from cirrus.sources import graph_store
 from cirrus.streaming import jobs as streams
+from cirrus.streaming import tables as stream_tables
 from tests.conftest import data_dir, rows
 
 
@@ -70,6 +71,29 @@ def test_word_count_stream_resumes(spark, scratch):
     assert got == [("", 2), ("cat", 2), ("the", 3)]
 
 
+def test_stream_table_over_many_batches(spark, scratch, monkeypatch):
+    arrivals, table = f"{scratch}/arrivals", f"{scratch}/table"
+    for i, line in enumerate(["a b", "b c", "c a"]):
+        write_text(f"{arrivals}/{i}/part-0.txt", [line])
+    merge = stream_tables._merge
+
+    def stop(*given):
+        raise KeyboardInterrupt
+
+    # Stopped before its batches are merged, the table already shows them.
+    monkeypatch.setattr(stream_tables, "_merge", stop)
+    with pytest.raises(KeyboardInterrupt):
+        streams.word_count_stream(spark, f"{arrivals}/*", table, f"{scratch}/first", files_per_batch=1)
+    assert rows(stream_tables.read_current(spark, table)) == [("a", 2), ("b", 2), ("c", 2)]
+    monkeypatch.setattr(stream_tables, "_merge", merge)
+    write_text(f"{arrivals}/3/part-0.txt", ["a d"])
+    expected = [("a", 3), ("b", 2), ("c", 2), ("d", 1)]
+    assert rows(streams.word_count_stream(spark, f"{arrivals}/*", table, f"{scratch}/first")) == expected
+    # A new checkpoint reads all files again, and its batch numbers start again.
+    write_text(f"{arrivals}/4/part-0.txt", ["d"])
+    assert rows(streams.word_count_stream(spark, f"{arrivals}/*", table, f"{scratch}/second")) == expected[:3] + [("d", 2)]
+
+
 def test_graph_store_round_trip(spark, scratch):
     folder = data_dir("sf0.001")
     g = links.link_graph(spark, folder)
