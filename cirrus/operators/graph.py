@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.numbers import share_sum
@@ -49,26 +49,22 @@ def adjacency_lists(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def out_degrees(edges: DataFrame) -> DataFrame:
-    """(src, out_degree): the number of edges leaving each page that has any."""
-    return edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-
-
 def dangling_pages(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Vertices that are the src of no edge."""
     sources = edges.select(F.col("src").alias("page")).distinct()
     return vertices.join(sources, "page", "left_anti")
 
 
-def weighted_edges(edges: DataFrame) -> DataFrame:
+def weighted_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """(src, dst, w): one row per distinct pair, w = number of such edges / out(src).
 
-    Repeated edges collapse into a larger weight, so later rounds touch each pair once.
+    Repeated edges collapse into a larger weight, so later rounds touch each pair once. The edges are
+    shuffled once, on src: both the pairs and the out-degrees are counted where they then lie.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
-    return pairs.join(out_degrees(edges), "src").select(
-        "src", "dst", (F.col("links") / F.col("out_degree")).alias("w")
-    )
+    by_source = edges.repartition(partitions, "src") if partitions else edges.repartition("src")
+    pairs = by_source.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    out_degree = F.sum("links").over(Window.partitionBy("src"))
+    return pairs.select("src", "dst", (F.col("links") / out_degree).alias("w"))
 
 
 def attach_ranks(adjacency: DataFrame, n: int | None = None, ranks: DataFrame | None = None) -> DataFrame:
@@ -132,28 +128,23 @@ class RankGraph:
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, partitions: int | None = None):
         self.partitions = loop_partitions(edges.count(), partitions)
-        degrees = out_degrees(edges)
-        nodes = vertices.join(degrees, vertices["page"] == degrees["src"], "left").select(
-            vertices["page"], F.col("out_degree").isNull().alias("dangling")
+        self.weighted = (
+            weighted_edges(edges, self.partitions).sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
         )
+        # Materialize the edge cache first, so every later plan sees its final partitioning.
+        self.weighted.count()
+        sources = self.weighted.select("src").distinct()
+        nodes = vertices.repartition(self.partitions, "page").join(sources.hint("merge"), F.col("page") == F.col("src"), "left")
         self.nodes = (
-            nodes.repartition(self.partitions, "page")
+            nodes.select("page", F.col("src").isNull().alias("dangling"))
             .sortWithinPartitions("page")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.weighted = (
-            weighted_edges(edges)
-            .repartition(self.partitions, "src")
-            .sortWithinPartitions("src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
         counts = self.nodes.agg(
             F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), F.lit(1))).alias("d")
         ).first()
         self.n = int(counts["n"]) or 1  # an empty graph has no rows to share the rank among
         self.start_mass = counts["d"] / self.n
-        # Materialize the edge cache now, so every round's plan sees its final partitioning.
-        self.weighted.count()
 
     def uniform(self) -> DataFrame:
         """(page, dangling, rank) at the uniform start."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.numbers import share_sum
-from cirrus.operators.graph import ALPHA, ROUNDS, iterate, loop_partitions
+from cirrus.operators.graph import ALPHA, ROUNDS, iterate, loop_partitions, weighted_edges
 
 # Bits monotonically_increasing_id reserves for the row position inside a partition.
 _ROW_BITS = 33
@@ -53,35 +53,29 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFram
     spark = df.sparkSession
     parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("t")).first()["t"] or 0
-    return counts.filter(F.col("rows") > F.lit(total / (2.0 * parts)))
+    return counts.filter(F.col("rows") > F.lit(df.count() / (2.0 * parts)))
 
 
 def encode_edges(edges: DataFrame, ids: DataFrame, partitions: int | None = None) -> DataFrame:
     """(src_id, dst_id) for every edge, repeats kept.
 
     A hub page may be the target of a large share of all edges. Edges to such hot targets are
-    encoded through a broadcast of their few ids, and only the other edges take part in the
-    shuffle join on dst, so no task receives a hub's whole in-link set. A source's edges are
-    bounded by its page, so the join on src needs no such split.
+    encoded through a broadcast of their few ids, which are looked up once, and only the other edges
+    take part in the shuffle join on dst, so no task receives a hub's whole in-link set. A source's
+    edges are bounded by its page, so the join on src needs no such split.
     """
     src = ids.select(F.col("page").alias("src"), F.col("id").alias("src_id"))
     dst = ids.select(F.col("page").alias("dst"), F.col("id").alias("dst_id"))
-    with_src = edges.select("src", "dst").join(src, "src")
-    hot = hot_keys(edges, "dst", partitions).select("dst")
-    hot_ids = dst.join(F.broadcast(hot), "dst")
-    hot_edges = with_src.join(F.broadcast(hot_ids), "dst")
-    cold_edges = with_src.join(F.broadcast(hot), "dst", "left_anti").join(dst.join(F.broadcast(hot), "dst", "left_anti"), "dst")
-    return hot_edges.select("src_id", "dst_id").unionByName(cold_edges.select("src_id", "dst_id"))
+    hot = F.broadcast(hot_keys(edges, "dst", partitions).select("dst"))
+    hot_ids = F.broadcast(dst.join(hot, "dst").checkpoint(eager=True))
+    hot_edges = edges.join(hot_ids, "dst").select("src", "dst_id")
+    cold_edges = edges.join(hot_ids, "dst", "left_anti").join(dst, "dst").select("src", "dst_id")
+    return hot_edges.unionByName(cold_edges).join(src, "src").select("src_id", "dst_id")
 
 
 def transition_matrix(encoded: DataFrame) -> DataFrame:
     """(i, j, w): w = number of edges j -> i divided by out(j); dangling pages have no column."""
-    pairs = encoded.groupBy(F.col("dst_id").alias("i"), F.col("src_id").alias("j")).agg(
-        F.count(F.lit(1)).alias("links")
-    )
-    degrees = encoded.groupBy(F.col("src_id").alias("j")).agg(F.count(F.lit(1)).alias("out_degree"))
-    return pairs.join(degrees, "j").select("i", "j", (F.col("links") / F.col("out_degree")).alias("w"))
+    return weighted_edges(encoded.toDF("src", "dst")).toDF("j", "i", "w").select("i", "j", "w")
 
 
 def matrix_rows(matrix: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Link-graph and ranking queries over the ``page_dump`` table.
 
 Each query that needs the graph parses the dump once: the classified lines (status and harvested
-links per line) are checkpointed, and vertices and edges are derived from that stored result.
+links per line) and the resolved links are stored as Parquet in the shared checkpoint folder, and
+everything else reads the columns it needs from there.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ FILTER_PAGE_NAMES_SQL = (
 )
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class LinkGraph:
     """A parsed dump: every line classified, the accepted pages, the edges and the vertices."""
@@ -42,9 +48,10 @@ class LinkGraph:
 
     @classmethod
     def from_dump(cls, dump: DataFrame, strict_targets: bool = False) -> "LinkGraph":
-        classified = P.classify_records(dump).checkpoint(eager=True)
+        root = storage.shared_work_dir(dump.sparkSession, "parsed-dump")
+        classified = _stored(P.classify_records(dump), f"{root}/lines")
         accepted = P.accepted_pages(classified)
-        links = P.resolve_links(accepted, strict_targets=strict_targets)
+        links = _stored(P.resolve_links(accepted, strict_targets=strict_targets), f"{root}/links")
         edges = links.select("src", "dst")
         vertices = G.vertex_set(accepted, edges)
         return cls(classified, accepted, links, edges, vertices)
