@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import groupby, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cirrus.llm import bpe, chat, decontaminate, language, licenses, pii, quality, repeats, simhash, url_rules
 from cirrus.sources.tables import read_table
@@ -121,27 +125,36 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-READ_BACK = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-
-
-def _read_back(windows: pd.Series) -> pd.DataFrame:
-    """What the windows of each conversation say, in the columns of `READ_BACK`."""
-    out = []
-    for conversation in windows:
-        turns, loss, chars = [], [], 0
-        for w in conversation:
+def _read_back(windows: Iterator[dict]) -> Iterator[dict]:
+    """What the windows of each conversation say. They come in order, and only one is held at a time."""
+    for conv_id, own in groupby(windows, lambda w: w["conv_id"]):
+        turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = chars = 0
+        for w in own:
             chars += len(w["text"])
-            turns += chat.read_turns(w["text"][w["fresh_from"] :])
-            loss += (chat.unescape(w["text"][x["start"] : x["end"]]) for x in w["loss"])
-        digests = (hashlib.sha256("".join(x).encode()).hexdigest() for x in ([f"{r}\n{t}\n" for r, t in turns], loss))
-        out.append((len(turns), next(digests), sum(map(len, loss)), next(digests), chars))
-    return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            for role, text in chat.read_turns(w["text"][w["fresh_from"] :]):
+                turns_digest.update(f"{role}\n{text}\n".encode())
+                n_turns += 1
+            for target in w["loss"]:
+                text = chat.unescape(w["text"][target["start"] : target["end"]])
+                loss_digest.update(text.encode())
+                loss_chars += len(text)
+        yield {
+            "conv_id": conv_id, "n_turns": n_turns, "turns_sha256": turns_digest.hexdigest(),
+            "loss_chars": loss_chars, "loss_sha256": loss_digest.hexdigest(), "formatted_chars": chars,
+        }
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Per conversation: what is read back from its training windows."""
-    made = chat.windows(turns, bpe.default_ranks())
-    ordered = F.array_sort(F.collect_list(F.struct("at", "text", "fresh_from", "loss")))
-    read = F.pandas_udf(_read_back, READ_BACK)
-    found = made.groupBy("conv_id").agg(ordered.alias("windows")).select("conv_id", read("windows").alias("found"))
-    return found.select("conv_id", "found.*")
+    made = chat.windows(turns, bpe.default_ranks()).select("conv_id", "at", "text", "fresh_from", "loss")
+    counts = {"n_turns": T.LongType(), "turns_sha256": T.StringType(), "loss_chars": T.LongType(), "loss_sha256": T.StringType(), "formatted_chars": T.LongType()}
+    schema = T.StructType([made.schema["conv_id"], *(T.StructField(n, t) for n, t in counts.items())])
+    arrow = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _read_back(w for batch in batches for w in batch.to_pylist())
+        while some := list(islice(found, 1000)):
+            yield pa.RecordBatch.from_pylist(some, arrow)
+
+    return made.repartition("conv_id").sortWithinPartitions("conv_id", "at").mapInArrow(read, schema)

@@ -44,8 +44,8 @@ class RuleFiles:
 
     RECORD = np.dtype([("digest", "<u8"), ("start", "<u8"), ("size", "<u4"), ("block", "<u4")])
 
-    def __init__(self, name: str, path_sizes: list[int]):
-        self.name, self.path_sizes = name, path_sizes
+    def __init__(self, name: str, path_sizes: list[int], host_labels: int):
+        self.name, self.path_sizes, self.host_labels = name, path_sizes, host_labels
 
     @classmethod
     def write(cls, rules: DataFrame) -> RuleFiles:
@@ -58,8 +58,10 @@ class RuleFiles:
         rules = rules.filter("rule is not null").groupBy("rule").agg(F.max(F.col("action") == BLOCK).alias("block"))
         # digests are compared as unsigned numbers, which order like their hexadecimal digits
         ordered = rules.select("rule", "block", F.xxhash64("rule").alias("h")).orderBy(F.lpad(F.hex("h"), 16, "0"))
-        sizes = rules.select(F.length(F.regexp_extract("rule", r"(?s)^[^/]*(.*)$", 1)).alias("n")).distinct()
-        out = cls(f"url-rules-{uuid.uuid4().hex}", sorted(r.n for r in sizes.collect()))
+        name = F.substring_index("rule", "/", 1)
+        sizes = rules.groupBy((F.length("rule") - F.length(name)).alias("path")).agg(F.max(F.size(F.split(name, r"\."))).alias("labels"))
+        sizes = sizes.collect()
+        out = cls(f"url-rules-{uuid.uuid4().hex}", sorted(r.path for r in sizes), max((r.labels for r in sizes), default=0))
         folder = storage.shared_work_dir(spark, "url-rules")
         with storage.writer(spark, f"{folder}/{out.name}.keys") as keys, storage.writer(spark, f"{folder}/{out.name}.text") as text:
             start = 0
@@ -80,9 +82,11 @@ class RuleFiles:
             return np.zeros(0, self.RECORD), np.zeros(0, np.uint8)
 
 
-def _candidates(name: str, place: str, path_sizes: list[int]) -> Iterator[str]:
-    """Every rule that could fit, longest first; of equally long ones the longer host comes first."""
-    labels = name.split(".")
+def _candidates(name: str, place: str, path_sizes: list[int], host_labels: int) -> Iterator[str]:
+    """Every rule that could fit, longest first; of equally long ones the longer host comes first.
+
+    No rule's host has more than `host_labels` labels, so longer endings need no look."""
+    labels = name.rsplit(".", host_labels)[-host_labels:] if host_labels else []
     hosts = [".".join(labels[i:]) for i in range(len(labels))] if name else []
     fits = [(len(h) + n, len(h), h + place[:n]) for h in hosts for n in path_sizes if n <= len(place)]
     return (rule for _, _, rule in sorted(fits, reverse=True))
@@ -99,7 +103,7 @@ def judge(pages: DataFrame, rules: RuleFiles, url: str = "url") -> DataFrame:
     def decide(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         keys, text = rules.open()
         digests = keys["digest"]
-        wanted = [list(_candidates(h, p, rules.path_sizes)) for h, p in zip(hosts, paths)]
+        wanted = [list(_candidates(h, p, rules.path_sizes, rules.host_labels)) for h, p in zip(hosts, paths)]
         row = np.repeat(np.arange(len(wanted)), [len(w) for w in wanted])
         flat = [w.encode() for each in wanted for w in each]
         asked = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in flat), np.uint64, len(flat))

@@ -2,12 +2,13 @@
 null, empty and repeated texts, ties, and columns whose names the operators use themselves.
 All texts are made up for the tests."""
 
+import hashlib
 import re
 from collections import Counter
 
 import pytest
 
-from cirrus.llm import bpe, chat, decontaminate, language, licenses, pii, quality, repeats, simhash, url_rules
+from cirrus.llm import bpe, chat, decontaminate, language, licenses, pii, quality, queries, repeats, simhash, url_rules
 from cirrus.llm.components import connected_components
 
 PROSE = " ".join(f"word{i * 7 % 90}" for i in range(80))
@@ -123,11 +124,12 @@ def test_language_on_held_out_text(spark):
 def test_url_rules(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("both.com/", "allow"), ("both.com/", "block"), (None, "block")]
     urls = ["http://WWW.Example.com/en/1?q", "http://example.com/fr", "http://xexample.com/en/", "ftp://both.com/a", "x.com/", None, "http://com"]
+    urls.append("http://" + "a." * 50_000 + "example.com/en/")
     pages = spark.createDataFrame([(u, "clash") for u in urls], "url string, host string").coalesce(1)
     files = url_rules.RuleFiles.write(spark.createDataFrame(rules, "rule string, action string"))
     found = [r._url for r in url_rules.judge(pages, files).collect()]
-    assert [f.rule for f in found] == ["example.com/en/", "com/", "com/", "both.com/", None, None, None]
-    assert [f.verdict for f in found] == ["block", "allow", "allow", "block", "allow", "allow", "allow"]
+    assert [f.rule for f in found] == ["example.com/en/", "com/", "com/", "both.com/", None, None, None, "example.com/en/"]
+    assert [f.verdict for f in found] == ["block", "allow", "allow", "block", "allow", "allow", "allow", "block"]
 
 
 def test_licenses_are_known_in_any_dress(spark):
@@ -147,3 +149,22 @@ def test_chat_windows_hold_every_turn_once(spark):
     assert all(next(chat.read_turns(r.text))[0] == "system" for r in rows)
     targets = [chat.unescape(r.text[a:b]) for r in rows for a, b in r.loss]
     assert targets == [t[3] for t in turns[:121] if t[2] == "assistant"]
+
+
+def test_conversations_are_read_back_in_order(spark):
+    turns = [(1, i, "assistant" if i % 2 else "user", f"turn {i} " + "word " * 600) for i in range(12)] + [(None, 0, None, None), (2, 0, "assistant", "")]
+    found = queries.formatted_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5))
+    by_id = {r.conv_id: r for r in found.collect()}
+    said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns[:12])
+    assert by_id[1].n_turns == 12 and by_id[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    assert by_id[1].loss_sha256 == hashlib.sha256("".join(t[3] for t in turns[1:12:2]).encode()).hexdigest()
+    assert by_id[None].n_turns == by_id[2].n_turns == 1 and by_id[2].loss_chars == 0
+
+
+def test_empty_tables_give_empty_results(spark, docs):
+    none, texts = docs.limit(0), spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert simhash.keep_first(none).count() == repeats.remove_repeats(none).count() == pii.mask_private(none).count() == 0
+    assert decontaminate.drop_leaks(none, none.selectExpr("doc_id as item_id", "text")).count() == 0
+    assert licenses.recognise(none, licenses.known_licenses(spark)).count() == chat.windows(texts, bpe.default_ranks()).count() == 0
+    model = language.train(*language.sample(none.withColumn("lang", none.spans)))
+    assert {r.f.lang for r in docs.select(language.identify(docs.text, model).alias("f")).collect()} == {"und"}
