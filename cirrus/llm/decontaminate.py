@@ -2,13 +2,16 @@
 
 Every window of ten consecutive words of a benchmark item is one pattern (a shorter item is one
 pattern as a whole). All patterns go into a single Aho-Corasick automaton, and each document is read
-once. Words are compared lower-cased and without punctuation; hits are given as offsets into the
+once. A benchmark too large for one automaton is cut into parts, and each document is read once for
+each part. Words are compared lower-cased and without punctuation; hits are given as offsets into the
 original text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -17,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.llm.words import covered, runs
+from cirrus.sources import storage
 
 WINDOW = 10
-#: The automaton takes up to a few hundred times the size of the benchmark's text.
-MAX_BENCHMARK_BYTES = 2 * 2**20
+#: Text in one automaton, which takes up to a few hundred times that size.
+PART_BYTES = 2 * 2**20
 #: A-Z to a-z; every other ASCII character but 0-9 and a-z to a space; all bytes from 0x80 stay.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -45,56 +49,127 @@ def build(items: list[tuple[str | None, bytes | None]]) -> ahocorasick.Automaton
     return automaton
 
 
-def scan(raw: bytes | None, automaton: ahocorasick.Automaton) -> tuple[int, int, list[str], list[dict]]:
-    """Words, words hit, the items found, and the hit spans of one text."""
-    words = (raw or b"").translate(FOLD).split()
+def hit_words(words: list[bytes], automaton: ahocorasick.Automaton) -> tuple[list[str], list[tuple[int, int]]]:
+    """The items found in a text, given as folded words, and the runs of words that are hit."""
     if not words or not len(automaton):
-        return len(words), 0, [], []
+        return [], []
     text = f" {b' '.join(words).decode('latin-1')} "
     hits = list(automaton.iter(text))
     if not hits:
-        return len(words), 0, [], []
+        return [], []
     spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 32)
     after = np.searchsorted(spaces, [end for end, _ in hits])  # the number of words up to each hit's end
     hit = np.zeros(len(words), bool)
     widths = np.array([width for _, (width, _) in hits])
     for width in np.unique(widths):
         hit |= covered(np.unique(after[widths == width] - width), int(width), len(words))
-    items = sorted(set().union(*(found for _, (_, found) in hits)))
+    return sorted(set().union(*(found for _, (_, found) in hits))), runs(hit)
+
+
+def describe(raw: bytes | None, n_words: int, items: Iterable[str], hit: Iterable[tuple[int, int]]) -> tuple[int, int, list[str], list[dict]]:
+    """Words, words hit, the items found, and the hit spans of one text. Runs of hit words may overlap."""
+    mask = np.zeros(n_words, bool)
+    for a, b in hit:
+        mask[a:b] = True
+    if not mask.any():
+        return n_words, 0, [], []
     places = [m.span() for m in WORD.finditer(raw.decode())]
-    spans = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in runs(hit)]
-    return len(words), int(hit.sum()), items, spans
+    spans = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in runs(mask)]
+    return n_words, int(mask.sum()), sorted(set(items)), spans
 
 
 RESULT = "n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>"
+FIELDS = ["n_words", "n_hit", "items", "spans"]
+
+
+def _pieces(raw: bytes | None, size: int) -> Iterator[bytes | None]:
+    """An item's text in pieces of about `size` bytes that together have the same windows."""
+    if raw is None or len(raw) <= size:
+        yield raw
+        return
+    words = raw.translate(FOLD).split()
+    start = 0
+    while True:
+        end, length = start, 0
+        while end < len(words) and (length < size or end - start < WINDOW):
+            length += len(words[end]) + 1
+            end += 1
+        yield b" ".join(words[start:end])
+        if end == len(words):
+            return
+        start = end - WINDOW + 1
+
+
+def parts(benchmark: DataFrame, part_bytes: int = PART_BYTES, item_id: str = "item_id", text: str = "text") -> Iterator[list[tuple[str | None, bytes | None]]]:
+    """The benchmark's items in lists of at most about `part_bytes` of text, one list at a time; at least one list."""
+    part: list[tuple[str | None, bytes | None]] = []
+    size = 0
+    for row in benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(text).cast("binary").alias("raw")).toLocalIterator():
+        for piece in _pieces(None if row.raw is None else bytes(row.raw), part_bytes):
+            if part and size + len(piece or b"") > part_bytes:
+                yield part
+                part, size = [], 0
+            part.append((row.id, piece))
+            size += len(piece or b"")
+    yield part
+
+
+def _find_in_one_part(docs: DataFrame, items: list[tuple[str | None, bytes | None]], text: str, into: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(build(items))
 
+    @F.pandas_udf(RESULT)
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        split = ((x, (x or b"").translate(FOLD).split()) for x in texts)
+        return pd.DataFrame([describe(x, len(words), *hit_words(words, shared.value)) for x, words in split], columns=FIELDS)
 
-def read_benchmark(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> ahocorasick.Automaton:
-    """Build the automaton, after checking that the benchmark fits `MAX_BENCHMARK_BYTES`.
+    return docs.withColumn(into, scan.asNondeterministic()(F.col(text).cast("binary")))
 
-    A larger benchmark is scanned in parts, each into a column of its own.
-    """
-    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(text).cast("binary").alias("raw"))
-    size = items.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; scan it in parts of at most {MAX_BENCHMARK_BYTES}")
-    return build([(r.id, bytes(r.raw) if r.raw is not None else None) for r in items.collect()])
+
+def _store_hits(texts: DataFrame, items: list[tuple[str | None, bytes | None]], path: str) -> None:
+    """Add (row, items, hit) of the texts in which one part of the benchmark occurs to the table at `path`."""
+    shared = texts.sparkSession.sparkContext.broadcast(build(items))
+
+    @F.pandas_udf("items array<string>, hit array<struct<start: int, end: int>>")
+    def scan(raws: pd.Series) -> pd.DataFrame:
+        found = (hit_words((x or b"").translate(FOLD).split(), shared.value) for x in raws)
+        return pd.DataFrame([(names, [{"start": a, "end": b} for a, b in hit]) for names, hit in found], columns=["items", "hit"])
+
+    found = texts.select("row", scan.asNondeterministic()("raw").alias("found")).select("row", "found.*")
+    found.filter(F.size("hit") > 0).write.mode("append").parquet(path)
+    shared.destroy()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "_leaks") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "_leaks", part_bytes: int = PART_BYTES) -> DataFrame:
     """`docs` with a struct column: words, words hit, ids of the items found (as strings) and hit spans.
 
-    Null texts and items have no words and match nothing. Items without an id are listed as ''.
+    Null texts and items have no words and match nothing. Items without an id are listed as ''. With more
+    than `part_bytes` of benchmark text, `docs` is stored, scanned with one part after the other, so that
+    only one automaton is in memory, and joined with the hits of all parts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_benchmark(benchmark))
+    rest = parts(benchmark, part_bytes)
+    first, second = next(rest), next(rest, None)
+    if second is None:
+        return _find_in_one_part(docs, first, text, into)
+    spark = docs.sparkSession
+    path = storage.shared_work_dir(spark, "leaks")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(f"{path}/docs")
+    stored = spark.read.parquet(f"{path}/docs").withColumn("raw", F.col("doc")[text].cast("binary"))
+    for part in chain((first, second), rest):
+        _store_hits(stored.select("row", "raw"), part, f"{path}/hits")
+    hits = spark.read.parquet(f"{path}/hits").groupBy("row").agg(
+        F.flatten(F.collect_list("items")).alias("items"), F.flatten(F.collect_list("hit")).alias("hit")
+    )
 
     @F.pandas_udf(RESULT)
-    def scan_all(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(
-            [scan(x, shared.value) for x in texts], columns=["n_words", "n_hit", "items", "spans"]
+    def unite(raws: pd.Series, items: pd.Series, hit: pd.Series) -> pd.DataFrame:
+        rows = (
+            (x, len((x or b"").translate(FOLD).split()), () if names is None else names, () if spans is None else spans)
+            for x, names, spans in zip(raws, items, hit)
         )
+        return pd.DataFrame([describe(x, n, names, ((s["start"], s["end"]) for s in spans)) for x, n, names, spans in rows], columns=FIELDS)
 
-    return docs.withColumn(into, scan_all.asNondeterministic()(F.col(text).cast("binary")))
+    joined = stored.join(hits, "row", "left")
+    return joined.select("doc", unite.asNondeterministic()("raw", "items", "hit").alias("found")).select("doc.*", F.col("found").alias(into))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -94,6 +94,18 @@ def test_leaks_give_offsets_into_the_text(spark, docs):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).filter("_leaks.n_hit > 0").count() == 0
 
 
+def test_large_benchmarks_are_scanned_in_parts(spark, docs):
+    """The parts find what one automaton finds, also where an item is larger than a part or hits of two parts meet."""
+    prose = PROSE.split()
+    items = [(1, " ".join(prose[5:18])), (2, " ".join(prose[18:30])), (3, " ".join(prose[40:75])), (4, "EXAMPLE com"), (None, "one two"), (5, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    whole, cut = (sorted(decontaminate.find_leaks(docs, benchmark, part_bytes=n).collect(), key=repr) for n in (decontaminate.PART_BYTES, 160))
+    assert whole == cut and sum(r._leaks.n_hit > 0 for r in cut) == 5
+    large = benchmark.union(spark.range(3).selectExpr("id + 10", "repeat('some other words ', 50000)"))
+    kept = decontaminate.drop_leaks(docs, large)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {5, 6, 7, 8, 9, None}
+
+
 def test_private_spans_and_mask(docs):
     found = pii.find_private(docs, pii.fit_classifier(docs))
     by_id = {r.doc_id: r._private for r in found.collect()}
