@@ -85,6 +85,17 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     return left.join(right, ["segment", "value"]).filter(near).select("a", "b")
 
 
+def _firsts(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, first): every fingerprint with the smallest `first` of its group. `prints` has the same columns."""
+    roots = connected_components(links(prints.select("fp"), max_bits))
+    linked = prints.join(roots.withColumnRenamed("node", "fp"), "fp")
+    least = linked.groupBy("root").agg(F.min("first").alias("least"))
+    moved = linked.join(least, "root").select("fp", "least", F.lit(True).alias("linked"))
+    return prints.join(moved, "fp", "left").select(
+        "fp", F.when(F.col("linked"), F.col("least")).otherwise(F.col("first")).alias("first")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, fp, component_id): each row's fingerprint and the smallest id of its group.
 
@@ -98,24 +109,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
         "text"
     ).write.parquet(path)
     rows = spark.read.parquet(path)
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(links(prints.select("fp"), max_bits))
-    linked = prints.join(roots.withColumnRenamed("node", "fp"), "fp")
-    first = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    moved = linked.join(first, "root").select("fp", "group_id", F.lit(True).alias("linked"))
-    named = prints.join(moved, "fp", "left").select(
-        "fp", F.when(F.col("linked"), F.col("group_id")).otherwise(F.col("first_id")).alias("component_id")
-    )
+    named = _firsts(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits).withColumnRenamed("first", "component_id")
     # stored, so that the join below shuffles both sides anew and Spark can split a fingerprint with many rows
     named.write.parquet(f"{path}-named")
     return rows.join(spark.read.parquet(f"{path}-named"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """`docs` without near-duplicates: of each group the document with the smallest id stays.
+    """`docs` without near-duplicates: of each group exactly one row stays, one with the smallest id.
 
-    Columns are unchanged. Documents without an id cannot be told apart and stay.
+    Columns are unchanged. Rows are told apart by a key of their own, so ids may be null or repeated; a row
+    without an id stays only if its whole group has none.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    copies = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy_id"))
-    return docs.join(copies, docs["doc_id"] == F.col("_copy_id"), "left_anti")
+    spark = docs.sparkSession
+    path = storage.shared_work_dir(spark, "first-of-group")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"), F.col("text"))
+    with_fingerprints(rows, "fp", "text", shingle_words).drop("text").write.parquet(path)
+    stored = spark.read.parquet(path)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    firsts = _firsts(stored.groupBy("fp").agg(F.min(order).alias("first")), max_bits)
+    return stored.join(firsts.select("first.row"), "row", "left_semi").select("doc.*")

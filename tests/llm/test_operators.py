@@ -56,6 +56,13 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert simhash.keep_first(docs).filter("doc_id is not null").count() == len(set(group.values()))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other, third = PROSE.replace("word", "tree"), PROSE.replace("word", "stone")
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (None, PROSE), (2, other), (None, third), (None, third)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=repr) == [(1, PROSE), (2, other), (None, third)]
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 3, 5])
 def test_links_find_every_close_pair(spark, max_bits):
     values = [0, 1, 3, 7, -1, -(2**63), 2**62, 2**62 + 2**31, 2**40 + 5, 2**40 + 4, 12345678901234567, 12345678901234567 ^ (1 << 50)]
