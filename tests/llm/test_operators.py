@@ -123,6 +123,22 @@ def test_private_spans_and_mask(docs):
     assert masked[4] == TEXTS[4] and masked[6] is None
 
 
+def test_values_after_telling_words_are_masked(spark):
+    """All values are made up for the test."""
+    private = {
+        "my password: hunter2, ok": "my password: <value>, ok",
+        "passport C01X00T47 lost": "passport <value> lost",
+        "passport number C01X00T48.": "passport number <value>.",
+        "un téléphone 06 12 34 56 78 ici": "un téléphone <value> ici",
+        "call 555.123.4567 now": "call <value> now",
+        "IBAN DE89 3704 0044 0532 0130 00 and": "IBAN <value> and",
+        "api_key='x9!kQ2'": "api_key='<value>'",
+    }
+    harmless = ["see page 12 for", "License, version 3.", "the key idea of it", "call me later", "figure 7 shows", "a token gesture"]
+    texts = spark.createDataFrame([(t,) for t in [*private, *harmless]], "text string").coalesce(1)
+    assert [r.text for r in pii.mask_private(texts).collect()] == [*private.values(), *harmless]
+
+
 def test_token_ids_round_trip(docs):
     ranks = bpe.default_ranks()
     encoded = bpe.encode(docs, ranks)
