@@ -1,6 +1,6 @@
 """Recognise known licence texts by a digest of their canonical form.
 
-Two copies of a licence differ in case, line breaks, punctuation, copyright lines and spelling. All that is
+Two copies of a licence differ in case, line breaks, punctuation, copyright statements and spelling. All that is
 normalised away before a text is hashed, so an equality join with the digests of known licences finds every
 copy. Texts are matched as a whole: nothing is recognised by a part of it.
 """
@@ -62,9 +62,23 @@ KNOWN = (
 )
 
 
+_YEAR = r"(?:[0-9]{4}|[\[<{]?(?:yyyy|year)\b)"
+_MARK = (
+    rf"(?:(?i:copyright)\s*(?:©|(?i:\(c\)))|©|(?i:\(c\)|\bcopyright)[ \t]*{_YEAR}"
+    r"|\b(?i:copyright(?: by)?)[ \t]+(?:\p{Lu}\S*[ \t]+){1,6}[0-9]{4})"
+)
+#: What follows a copyright statement where neither a full stop nor a line break ends it.
+_OPENING = (
+    r"(?i:permission (?:is hereby|to use)|redistribution and use|(?:re)?licensed under|released under|distributed under|all rights reserved"
+    r"|everyone is permitted|this (?:program|software|work|file|library|source|project) )"
+)
+#: Mark, years and holder, up to the end of the sentence or line. The full stop of an initial or of "Inc." ends no sentence.
+STATEMENT = rf"{_MARK}[^\n]*?(?:(?=\n|\z|\b{_OPENING})|(?<=[\p{{L}}\p{{N}})>]{{2}})(?<!\b(?:Inc|Ltd|Corp|Co|Jr|Dr|St))\.(?=\s|\z))"
+
+
 def canonical(text: Column) -> Column:
-    """The form in which texts are compared: words in lower case, without copyright lines or punctuation."""
-    lines = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|©|\(c\))[^\n]*(?:[0-9]{4}|©|\(c\))[^\n]*$", " ")
+    """The form in which texts are compared: words in lower case, without copyright statements or punctuation."""
+    lines = F.regexp_replace(F.regexp_replace(text, STATEMENT, " "), r"(?i)\ball rights reserved\b", " ")
     out = F.concat(F.lit(" "), F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for old, new in sorted(EQUIVALENT.items(), key=lambda x: -len(x[0])):
         out = F.replace(out, F.lit(f" {old.replace('-', ' ')} "), F.lit(f" {new} "))

@@ -173,6 +173,13 @@ def test_licenses_are_known_in_any_dress(spark):
     assert [r._license for r in found.orderBy("id").collect()] == ["MIT", "MIT", None, None]
 
 
+def test_only_the_copyright_statement_is_left_out(spark):
+    flat = licenses.MIT.replace("\n", " ")
+    texts = ["Copyright (c) 2021 Foo. Released under the MIT License.", f"Copyright (c) 2020 A. Body {flat}", f"MIT License Copyright 2019-2021 Foo, Inc. {flat}", f"© Foo 2020. All rights reserved. {flat}", "Copyright (c) 2021 Foo."]
+    found = licenses.recognise(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), licenses.known_licenses(spark))
+    assert [r._license for r in found.orderBy("id").collect()] == ["MIT"] * 4 + [None]
+
+
 def test_chat_windows_hold_every_turn_once(spark):
     marks = r"<turn user> \</turn> \\ end" + "\n</turn>\n\\"
     turns = [(1, i, role, f"{marks} {i} " + "word " * (i * 9 % 200)) for i, role in enumerate(["system"] + ["user", "assistant"] * 60)]
