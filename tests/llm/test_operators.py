@@ -173,6 +173,15 @@ def test_licenses_are_known_in_any_dress(spark):
     assert [r._license for r in found.orderBy("id").collect()] == ["MIT", "MIT", None, None]
 
 
+def test_full_licence_texts_are_known(spark):
+    longest = {name: max((t for n, t in licenses.KNOWN if n == name), key=len) for name, _ in licenses.KNOWN}
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    assert all(len(longest[n]) > 1000 for n in names)
+    texts = [(n, t) for n in names for t in (longest[n].replace("\n", "\r\n  "), " ".join(longest[n].split()))]
+    found = licenses.recognise(spark.createDataFrame(texts, "name string, text string"), licenses.known_licenses(spark))
+    assert [r for r in found.collect() if r._license != r.name] == []
+
+
 def test_only_the_copyright_statement_is_left_out(spark):
     flat = licenses.MIT.replace("\n", " ")
     texts = ["Copyright (c) 2021 Foo. Released under the MIT License.", f"Copyright (c) 2020 A. Body {flat}", f"MIT License Copyright 2019-2021 Foo, Inc. {flat}", f"© Foo 2020. All rights reserved. {flat}", "Copyright (c) 2021 Foo."]
