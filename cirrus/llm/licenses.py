@@ -2,14 +2,16 @@
 
 Two copies of a licence differ in case, line breaks, punctuation, copyright statements and spelling. All that is
 normalised away before a text is hashed, so an equality join with the digests of known licences finds every
-copy. Texts are matched as a whole: nothing is recognised by a part of it.
+copy. Texts are matched as a whole; `passages` cuts out the parts of a document that may be a licence.
 """
 
 from __future__ import annotations
 
 import json
 import pkgutil
+from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +70,29 @@ def recognise(texts: DataFrame, known: DataFrame, text: str = "text", into: str
     names = known.select(F.col("license"), digest(F.col("text")).alias("_digest")).filter("_digest is not null")
     names = names.groupBy("_digest").agg(F.min("license").alias(into))
     return texts.withColumn("_digest", digest(F.col(text))).join(names, "_digest", "left").drop("_digest")
+
+
+def _alike(blocks: list[str], shapes: dict[str, set[int]]) -> list[str]:
+    """The runs of neighbouring blocks that begin with the first word of a known text and have as many words."""
+    blocks = [b for b in blocks if b]
+    starts = [0, *accumulate(b.count(" ") + 1 for b in blocks)]
+    block_at = {start: i for i, start in enumerate(starts)}
+    ends = ((i, block_at.get(starts[i] + n)) for i, b in enumerate(blocks) for n in shapes.get(b.split(" ", 1)[0], ()))
+    return [" ".join(blocks[i:j]) for i, j in ends if j is not None]
+
+
+def passages(text: Column, known: DataFrame) -> Column:
+    """The canonical forms of those blocks, and runs of neighbouring blocks, that are as long as a known text.
+
+    Blocks end at lines without letters and digits. Null for a null text.
+    """
+    shapes: dict[str, set[int]] = {}
+    for (form,) in known.select(canonical(F.col("text"))).distinct().collect():
+        if form:
+            shapes.setdefault(form.split(" ", 1)[0], set()).add(form.count(" ") + 1)
+
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if blocks is None else _alike(blocks, shapes) for blocks in texts], dtype=object)
+
+    return cut(F.transform(F.split(text, r"\n[^\p{L}\p{N}\n]*(?=\n)"), canonical))

@@ -182,6 +182,20 @@ def test_full_licence_texts_are_known(spark):
     assert [r for r in found.collect() if r._license != r.name] == []
 
 
+def test_licences_inside_documents_are_found(spark, scratch):
+    header = next(t for n, t in licenses.KNOWN if n == "Apache-2.0" and t.startswith("Licensed") and "\n" in t)
+    texts = [
+        "# A tool\n\nIt does things.\n\n## License\n\nCopyright (c) 2020 A. Body\n\n" + licenses.MIT.replace("conditions:\n", "conditions:\n\n"),
+        "/*\n * Copyright 2020 Foo\n *\n * " + header.replace("\n", "\n * ").replace("2.0\n * Unless", "2.0\n *\n * Unless") + "\n */\nint main() {}",
+        "first\nReleased under the MIT License.\nlast",
+        "no licence\n\nhere",
+        None,
+    ]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_licenses(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.license, r.notices) for r in found] == [(None, ["MIT"]), (None, ["Apache-2.0"]), (None, ["MIT"]), (None, []), (None, [])]
+
+
 def test_only_the_copyright_statement_is_left_out(spark):
     flat = licenses.MIT.replace("\n", " ")
     texts = ["Copyright (c) 2021 Foo. Released under the MIT License.", f"Copyright (c) 2020 A. Body {flat}", f"MIT License Copyright 2019-2021 Foo, Inc. {flat}", f"© Foo 2020. All rights reserved. {flat}", "Copyright (c) 2021 Foo."]
