@@ -43,7 +43,10 @@ STATEMENT = rf"{_MARK}[^\n]*?(?:(?=\n|\z|\b{_OPENING})|(?<=[\p{{L}}\p{{N}})>]{{2
 
 def canonical(text: Column) -> Column:
     """The form in which texts are compared: words in lower case, without copyright statements or punctuation."""
-    lines = F.regexp_replace(F.regexp_replace(text, STATEMENT, " "), r"(?i)\ball rights reserved\b", " ")
+    lower = F.lower(text)
+    marked = lower.contains("copyright") | lower.contains("©") | lower.contains("(c)")  # most texts need no search
+    lines = F.when(marked, F.regexp_replace(text, STATEMENT, " ")).otherwise(text)
+    lines = F.when(lower.contains("all rights"), F.regexp_replace(lines, r"(?i)\ball rights reserved\b", " ")).otherwise(lines)
     out = F.concat(F.lit(" "), F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for old, new in sorted(EQUIVALENT.items(), key=lambda x: -len(x[0])):
         out = F.replace(out, F.lit(f" {old.replace('-', ' ')} "), F.lit(f" {new} "))
