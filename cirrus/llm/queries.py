@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cirrus.llm import bpe, chat, decontaminate, language, licenses, pii, quality, repeats, simhash, url_rules
+from cirrus.llm import (
+    bpe, chat, decontaminate, hard_negatives, language, licenses, neighbours, pii, quality, repeats, simhash, url_rules, vector_codes,
+)
+from cirrus.llm.vectors import stored
 from cirrus.sources.tables import read_table
 
 
@@ -160,3 +163,27 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some, arrow)
 
     return made.repartition("conv_id").sortWithinPartitions("conv_id", "at").mapInArrow(read, schema)
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """For every hundredth vector and each of its positives: rows of other labels that are close, but not too close."""
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its code, the squared distance to what the code stands for, and the sum of these over its label."""
+    vectors = vector_codes.whole_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+    vectors = stored(vectors.select("vec_id", "label", "embedding"), "whole-vectors")
+    books = vector_codes.train(vectors, "embedding", "vec_id")
+    found = vector_codes.encode(vectors, "embedding", books).select("vec_id", "label", "_code.*")
+    found = stored(found, "vector-codes")
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 nearest others by inner product."""
+    return neighbours.search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
