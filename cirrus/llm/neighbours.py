@@ -44,8 +44,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def near_links(vectors: np.ndarray, k: int) -> np.ndarray:
     """[row, k]: the k other rows with the largest inner products."""
     found = []
-    for at in range(0, len(vectors), 512):
-        score = vectors[at : at + 512] @ vectors.T
+    for at in range(0, len(vectors), 64):
+        score = vectors[at : at + 64] @ vectors.T
         score[np.arange(len(score)), np.arange(at, at + len(score))] = -np.inf
         found.append(np.argpartition(-score, k - 1, axis=1)[:, :k])
     return np.concatenate(found)
