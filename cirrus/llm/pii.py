@@ -52,9 +52,13 @@ _JOINT = r"[\s\"']{0,4}[:=#.-]?[\s\"']{0,4}"
 _GROUPED = r"[+(]?[0-9](?:[ ().\/-]{0,2}[0-9])++(?![\p{L}\p{N}_@])"
 _IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 _TOKEN = r"[^\s\"',;.:!?)\]}](?:[^\s\"]*[^\s\"',;.:!?)\]}])?"
-#: One or more gazetteer words and, as its only group, the value after them: a number in groups, an IBAN or one token.
+_JOINED = r"[\s\"']{0,4}+[:=#.-]?+[\s\"']{0,4}+"
+_START = _TOKEN[: _TOKEN.index("(")]
+#: A gazetteer word and, as its only group, the value after it: a number in groups, an IBAN or one token. Of several
+#: gazetteer words in a row, the last that has something after it counts; repeating a group for them would recurse.
 VALUE = (
-    rf"(?<![\p{{L}}\p{{N}}])(?:{_CUE}{_JOINT})+(?:(?iu:{'|'.join(LINKS)})(?![\p{{L}}\p{{N}}_]){_JOINT})?({_GROUPED}|{_IBAN}|{_TOKEN})"
+    rf"(?<![\p{{L}}\p{{N}}]){_CUE}(?!{_JOINED}{_CUE}{_JOINT}{_START}){_JOINT}"
+    rf"(?:(?iu:{'|'.join(LINKS)})(?![\p{{L}}\p{{N}}_]){_JOINT})?({_GROUPED}|{_IBAN}|{_TOKEN})"
 )
 
 
