@@ -2,13 +2,19 @@
 
 Tables: ``ids(page, id)``, ``matrix(i, j, w)`` with i the target id and j the source id, and
 vectors ``(id, x)``. Packed layouts (``rows``, ``cols``) are export formats; every product works on
-the unpacked ``matrix`` so that a hub's in-links are never gathered into one array for computing.
+single cells, so that a hub's in-links are never gathered into one array for computing.
+
+There are two ways to multiply. By row, the matrix is cut into square tiles, and each tile meets its piece
+of the vector (:class:`TiledMatrix`). By column, the matrix lies on the column, next to the vector's entry.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.numbers import share_sum
@@ -101,16 +107,57 @@ def dangling_ids(ids: DataFrame, matrix: DataFrame) -> DataFrame:
     return ids.select("id").join(matrix.select(F.col("j").alias("id")).distinct(), "id", "left_anti")
 
 
-def matvec_by_row(matrix: DataFrame, vector: DataFrame, default: float = 0.0) -> DataFrame:
-    """(i, y) = sum over cells of w * x(j), one dot product per matrix row.
+@dataclass
+class TiledMatrix:
+    """A matrix cut into `bands` x `bands` tiles of `width` rows and columns each.
 
-    Each cell takes its entry of the vector, and the products are summed by row, within each task
-    first. Spark copies the vector to every task when it is small, and shuffles it otherwise. Missing
-    vector entries count as `default`.
+    ``cells`` holds (tile, i, at, w), with `at` the column's place in its band, hash-partitioned on the tile.
+    A product moves the vector, one array for each tile, and the sums of each tile's rows, but no cell. A
+    row with very many cells lies in `bands` tiles, each with at most `width` of them.
     """
-    x = vector.select(F.col("id").alias("j"), F.col("x"))
-    product = matrix.join(x, "j", "left").select("i", (F.col("w") * F.coalesce(F.col("x"), F.lit(default))).alias("p"))
-    return product.groupBy("i").agg(F.sum("p").alias("y"))
+
+    cells: DataFrame
+    bands: int
+    width: int
+
+    @classmethod
+    def cut(cls, matrix: DataFrame, size: int, partitions: int) -> TiledMatrix:
+        """Tiles of (i, j, w) with ids below `size`, about four to a partition, which evens out their sizes."""
+        bands = math.ceil(2 * math.sqrt(partitions))
+        width = max(1, -(-size // bands))
+        tile = F.floor(F.col("i") / width) * bands + F.floor(F.col("j") / width)
+        cells = matrix.select(tile.alias("tile"), "i", (F.col("j") % width).cast("int").alias("at"), "w")
+        return cls(cells.repartition(partitions, "tile").sortWithinPartitions("tile", "i"), bands, width)
+
+    def pieces(self, vector: DataFrame, default: float = 0.0) -> DataFrame:
+        """(tile, xs): for each tile its band of (id, x) as an array, with `default` where an entry is missing.
+        Entries missing at the end of a band stay out."""
+        entry = F.struct((F.col("id") % self.width).cast("int").alias("at"), F.col("x").cast("double").alias("x"))
+        bands = vector.groupBy(F.floor(F.col("id") / self.width).alias("band")).agg(F.sort_array(F.collect_list(entry)).alias("known"))
+
+        def after_gap(e: Column, k: Column) -> Column:
+            before = F.when(k == 0, -1).otherwise(F.get("known", k - 1)["at"])
+            return F.concat(F.array_repeat(F.lit(float(default)), e["at"] - before - 1), F.array(e["x"]))
+
+        tiles = F.sequence("band", F.lit(self.bands**2 - 1), F.lit(self.bands))
+        return bands.select("band", F.flatten(F.transform("known", after_gap)).alias("xs")).select(F.explode(tiles).alias("tile"), "xs")
+
+    def products(self, vector: DataFrame, default: float = 0.0) -> DataFrame:
+        """(i, p): w * x(j) for every cell."""
+        x = F.coalesce(F.get("xs", F.col("at")), F.lit(float(default)))
+        return self.cells.join(self.pieces(vector, default), "tile", "left").select("i", (F.col("w") * x).alias("p"))
+
+
+def matvec_by_row(matrix: DataFrame, vector: DataFrame, default: float = 0.0, partitions: int | None = None) -> DataFrame:
+    """(i, y) = sum over cells of w * x(j), one dot product per matrix row, from a tiled matrix.
+
+    Missing vector entries count as `default`. To multiply one matrix several times, cut it once with
+    :meth:`TiledMatrix.cut` and keep its cells.
+    """
+    found = matrix.agg(F.count(F.lit(1)), F.max(F.greatest("i", "j"))).first()
+    tiles = TiledMatrix.cut(matrix, (found[1] or 0) + 1, loop_partitions(found[0], partitions))
+    within = F.col("id") < tiles.width * tiles.bands  # entries beyond the last column meet no cell
+    return tiles.products(vector.filter(within), default).groupBy("i").agg(F.sum("p").alias("y"))
 
 
 def matvec_by_column(matrix: DataFrame, vector: DataFrame, default: float = 0.0) -> DataFrame:
@@ -124,7 +171,7 @@ def matvec_by_column(matrix: DataFrame, vector: DataFrame, default: float = 0.0)
 class MatrixRank:
     """PageRank over ids: the matrix, the ids with a dangling flag, and the product layout.
 
-    ``layout="row"`` keeps the matrix spread by cell, sorted by row, and sums each row's products;
+    ``layout="row"`` keeps the matrix in tiles and moves the rank vector to them, one piece for each tile;
     ``layout="column"`` keeps the matrix partitioned and sorted on j, co-partitioned with the rank
     vector, and shuffles only the per-task partial row sums.
     """
@@ -147,14 +194,12 @@ class MatrixRank:
         self.start_mass = counts["d"] / self.n
         self.layout = layout
         self.key = "id"
-        # by row, a hub's long row is spread over the partitions and summed within each of them first
-        keys = ["i", "j"] if layout == "row" else ["j"]
-        self.matrix = (
-            matrix.select("i", "j", "w")
-            .repartition(self.partitions, *keys)
-            .sortWithinPartitions(*keys)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        if layout == "row":
+            self.tiles = TiledMatrix.cut(matrix, self.n, self.partitions)
+            self.matrix = self.tiles.cells = self.tiles.cells.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            by_column = matrix.select("i", "j", "w").repartition(self.partitions, "j").sortWithinPartitions("j")
+            self.matrix = by_column.persist(StorageLevel.MEMORY_AND_DISK)
         # Materialize the matrix cache now, so every round's plan sees its final partitioning.
         self.matrix.count()
 
@@ -162,10 +207,11 @@ class MatrixRank:
         return self.nodes.select("id", "dangling", F.lit(1.0 / self.n).alias("rank"))
 
     def step(self, ranks: DataFrame, mass: float, alpha: float = ALPHA) -> DataFrame:
-        x = ranks.select(F.col("id").alias("j"), F.col("rank").alias("x"))
-        if self.layout == "column":
-            x = x.hint("merge")  # both sides are already partitioned on j
-        product = self.matrix.join(x, "j").select("i", (F.col("w") * F.col("x")).alias("p"))
+        if self.layout == "row":
+            product = self.tiles.products(ranks.select("id", F.col("rank").alias("x")))
+        else:
+            x = ranks.select(F.col("id").alias("j"), F.col("rank").alias("x")).hint("merge")  # both sides lie on j
+            product = self.matrix.join(x, "j").select("i", (F.col("w") * F.col("x")).alias("p"))
         y = product.groupBy("i").agg(share_sum(F.col("p")).alias("y"))
         joined = self.nodes.join(y.withColumnRenamed("i", "id").hint("merge"), "id", "left")
         rank = F.lit(alpha / self.n) + F.lit(1.0 - alpha) * (F.lit(mass / self.n) + F.coalesce(F.col("y"), F.lit(0.0)))

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from cirrus.operators import graph as G
 from cirrus.operators import matrix as M
 from cirrus.plans import links
 from tests.conftest import data_dir
@@ -76,3 +77,58 @@ def test_dense_ids_with_adaptive_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert got == {n: i for i, n in enumerate(ordered)}
+
+
+def moved_cells(plan):
+    """Whether cached cells pass an exchange on their way to the first join."""
+    above, moved = {}, []  # by indentation
+    for line in plan.splitlines():
+        name = line.lstrip(" :+-*()0123456789")
+        level = len(line) - len(line.lstrip(" :+-"))
+        if any(node.startswith("InMemoryTableScan") and k < level for k, node in above.items()):
+            continue  # how the cache was filled
+        above = {k: node for k, node in above.items() if k < level} | {level: name}
+        if name.startswith("InMemoryTableScan") and "w#" in name:
+            join = max(k for k, node in above.items() if "Join" in node)
+            moved.append(any("Exchange" in node for k, node in above.items() if k > join))
+    assert moved, plan
+    return any(moved)
+
+
+def physical(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rounds_move_no_matrix_cell(spark):
+    names = spark.range(60).select(F.col("id"))
+    cells = spark.range(240).select((F.col("id") % 60).alias("i"), (F.col("id") * 7 % 50).alias("j"), F.lit(0.25).alias("w"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for layout in ("row", "column"):
+            model = M.MatrixRank(names, cells, layout, partitions=5)
+            with G.ShufflePartitions(spark, 5):
+                assert not moved_cells(physical(model.step(model.uniform(), model.start_mass)))
+            model.release()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_products_by_row_and_column_are_different_plans_with_equal_results(spark):
+    import random
+
+    pick = random.Random(6)
+    cells = {(pick.randrange(90), pick.randrange(70)): pick.random() for _ in range(700)} | {(3, j): 0.5 for j in range(70)}
+    vector = {j: pick.random() for j in range(0, 120, 3)}
+    wanted = {}
+    for (i, j), w in cells.items():
+        wanted[i] = wanted.get(i, 0.0) + w * vector.get(j, 2.0)
+    matrix = spark.createDataFrame([(i, j, w) for (i, j), w in cells.items()], "i long, j long, w double")
+    x = spark.createDataFrame(list(vector.items()), "id long, x double")
+    for parts in (1, 3, 20):
+        by_row = {r.i: r.y for r in M.matvec_by_row(matrix, x, 2.0, parts).collect()}
+        assert by_row.keys() == wanted.keys() and all(abs(by_row[i] - wanted[i]) < 1e-12 for i in wanted)
+    by_column = {r.i: r.y for r in M.matvec_by_column(matrix, x, 2.0).collect()}
+    assert all(abs(by_column[i] - wanted[i]) < 1e-12 for i in wanted)
+    assert "tile" in physical(M.matvec_by_row(matrix, x)) and "tile" not in physical(M.matvec_by_column(matrix, x))
+    assert M.matvec_by_row(matrix.limit(0), x).count() == 0
