@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cirrus.sources import storage
+
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -38,6 +40,39 @@ def read_lines(
     )
 
 
+def read_numbered_lines(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    file_col: str = "source_file",
+    line_col: str = "line",
+    glob: str | None = None,
+) -> DataFrame:
+    """As :func:`read_lines`, with line_no, the 1-based position of each line in its file.
+
+    Large files are read in several splits, which don't know how many lines come before them. So the lines of all
+    splits are counted first, and their running sum over each file is added to the position within the split.
+    That reads the files twice, but moves no line between tasks: Spark sends the small table of splits to them.
+    Files must not change in between.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    # ids rise by one from line to line of a split, from wherever its task begins it
+    lines = reader.text(_as_list(paths)).select(
+        F.col("_metadata.file_path").alias(file_col),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias(line_col),
+    )
+    earlier = Window.partitionBy(file_col).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(file_col, "_split").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    path = storage.shared_work_dir(spark, "line-counts")
+    splits.select(file_col, "_split", (before + 1 - F.col("first")).alias("_shift")).write.parquet(path)
+    numbered = lines.join(spark.read.parquet(path), [file_col, "_split"])
+    return numbered.select(file_col, (F.col("_id") + F.col("_shift")).alias("line_no"), line_col)
+
+
 def read_weather_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(source_file, line) from headerless by-year CSV files; several paths form one input."""
     return read_lines(spark, paths, "source_file", "line")
@@ -65,6 +100,9 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return read_lines(spark, paths, "source_file", "line")
 
 
-def read_page_dump_files(spark: SparkSession, paths: str | Sequence[str], glob: str = "*.bz2") -> DataFrame:
-    """(dump_file, record) from compressed page dump chunks, one record per line."""
-    return read_lines(spark, paths, "dump_file", "record", glob=glob)
+def read_page_dump_files(
+    spark: SparkSession, paths: str | Sequence[str], glob: str = "*.bz2", numbered: bool = False
+) -> DataFrame:
+    """(dump_file, record) from compressed page dump chunks, one record per line; with `numbered`, also line_no."""
+    read = read_numbered_lines if numbered else read_lines
+    return read(spark, paths, "dump_file", "record", glob=glob)
