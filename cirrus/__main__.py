@@ -24,6 +24,8 @@ JOBS = {
     "related-pages": page_jobs.related_pages_job,
     "missing-pages": page_jobs.missing_pages_job,
     "rank-traps": page_jobs.rank_traps_job,
+    "page-ranks": page_jobs.page_ranks_job,
+    "rank-changes": page_jobs.rank_changes_job,
 }
 
 
