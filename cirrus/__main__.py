@@ -14,6 +14,9 @@ JOBS = {
     "station-year-series-report": weather_jobs.station_year_series_report_job,
     "station-days": weather_jobs.station_days_job,
     "station-month-anomalies": weather_jobs.station_month_anomalies_job,
+    "station-breaks": weather_jobs.station_breaks_job,
+    "station-heat-waves": weather_jobs.station_heat_waves_job,
+    "station-quantiles": weather_jobs.station_quantiles_job,
     "word-count": text.word_count_job,
     "word-pairs": text.word_pairs_job,
     "link-graph": graph_jobs.link_graph_job,

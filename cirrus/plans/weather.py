@@ -333,3 +333,59 @@ def station_month_anomalies(spark: SparkSession, tables_dir: str, output_path: s
 
     path = output_path or storage.shared_work_dir(spark, "month-anomalies")
     return store_month_anomalies(tables.weather_lines(spark, tables_dir), path)
+
+
+# DuckDB: the split that sets a standardized monthly series best apart.
+STATION_BREAKS_SQL = "WITH anomalies AS (" + STATION_MONTH_ANOMALIES_SQL + """), v AS (
+  SELECT station_id, 'TMIN' AS element, year, month, anomaly_tmin AS value FROM anomalies WHERE anomaly_tmin IS NOT NULL
+  UNION ALL
+  SELECT station_id, 'TMAX', year, month, anomaly_tmax FROM anomalies WHERE anomaly_tmax IS NOT NULL
+), s AS (
+  SELECT station_id, element, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS sd
+  FROM v GROUP BY ALL HAVING max(value) - min(value) > 1e-6
+), z AS (
+  SELECT v.*, n, (value - mean) / sd AS z, row_number() OVER (PARTITION BY station_id, element ORDER BY year, month) AS p
+  FROM v JOIN s USING (station_id, element)
+), t AS (
+  SELECT y.station_id, y.element, y.n, y.year, y.month, y.p - 1 AS k,
+         avg(x.value) FILTER (WHERE x.p >= y.p) - avg(x.value) FILTER (WHERE x.p < y.p) AS shift,
+         (y.p - 1) * avg(x.z) FILTER (WHERE x.p < y.p) ** 2 + (y.n - y.p + 1) * avg(x.z) FILTER (WHERE x.p >= y.p) ** 2 AS strength
+  FROM z y JOIN z x USING (station_id, element) WHERE y.p > 1
+  GROUP BY y.station_id, y.element, y.n, y.year, y.month, y.p
+)
+SELECT station_id, element, n AS months, year::INT AS break_year, month::INT AS break_month, shift, strength
+FROM (SELECT *, max(strength) OVER (PARTITION BY station_id, element) AS best FROM t)
+WHERE strength >= best * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY station_id, element ORDER BY k) = 1
+"""
+
+# DuckDB: runs of three or more dates above the station's nine-tenths value.
+STATION_HEAT_WAVES_SQL = "WITH days AS (" + STATION_DAYS_SQL + """), limits AS (
+  SELECT station_id, min(tmax) AS threshold FROM (
+    SELECT station_id, tmax, count(*) OVER (PARTITION BY station_id ORDER BY tmax) AS held, count(*) OVER (PARTITION BY station_id) AS n
+    FROM days WHERE tmax IS NOT NULL
+  ) WHERE 10 * held >= 9 * n GROUP BY station_id
+), hot AS (
+  SELECT station_id, obs_date, tmax, threshold,
+         obs_date - (row_number() OVER (PARTITION BY station_id ORDER BY obs_date))::INT AS run
+  FROM days JOIN limits USING (station_id) WHERE tmax > threshold
+)
+SELECT station_id, min(obs_date) AS first_day, count(*) AS days, max(tmax) AS peak, threshold
+FROM hot GROUP BY station_id, run, threshold HAVING count(*) >= 3
+"""
+
+
+def station_breaks(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Where each station's monthly series of TMIN and TMAX most likely shifts, as a stored table."""
+    from cirrus.plans.weather_jobs import store_station_breaks
+
+    path = output_path or storage.shared_work_dir(spark, "station-breaks")
+    return store_station_breaks(tables.weather_lines(spark, tables_dir), path)
+
+
+def station_heat_waves(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every heat wave at every station, as a stored table."""
+    from cirrus.plans.weather_jobs import store_heat_waves
+
+    path = output_path or storage.shared_work_dir(spark, "heat-waves")
+    return store_heat_waves(tables.weather_lines(spark, tables_dir), path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.numbers import double_text, double_text_or
+from cirrus.operators import climate
 from cirrus.operators import weather as W
 from cirrus.sources import files, reports, storage
 
@@ -159,6 +160,70 @@ def station_month_anomalies_job(
     return store_month_anomalies(files.read_weather_deliveries(spark, input_paths), output_path, overwrite)
 
 
+def _clean_days(lines: DataFrame) -> DataFrame:
+    return W.station_days(W.latest_readings(W.day_readings(lines)))
+
+
+def store_station_breaks(lines: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
+    """Store where each station's monthly series of TMIN and TMAX most likely shifts, from weather lines."""
+    breaks = climate.series_breaks(W.month_anomalies(_clean_days(lines)))
+    breaks.write.mode("overwrite" if overwrite else "errorifexists").parquet(output_path)
+    return lines.sparkSession.read.parquet(output_path)
+
+
+def station_breaks_job(
+    spark: SparkSession, input_paths: str | Sequence[str], output_path: str, overwrite: bool = False
+) -> DataFrame:
+    """Read all by-year files as one input and store the break of each station's series."""
+    return store_station_breaks(files.read_weather_deliveries(spark, input_paths), output_path, overwrite)
+
+
+def store_heat_waves(lines: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
+    """Store every heat wave at every station, from weather lines."""
+    climate.heat_waves(_clean_days(lines)).write.mode("overwrite" if overwrite else "errorifexists").parquet(output_path)
+    return lines.sparkSession.read.parquet(output_path)
+
+
+def station_heat_waves_job(
+    spark: SparkSession, input_paths: str | Sequence[str], output_path: str, overwrite: bool = False
+) -> DataFrame:
+    """Read all by-year files as one input and store their heat waves."""
+    return store_heat_waves(files.read_weather_deliveries(spark, input_paths), output_path, overwrite)
+
+
+def station_quantiles_job(
+    spark: SparkSession, input_paths: str | Sequence[str], store_path: str, overwrite: bool = False
+) -> DataFrame:
+    """Add the by-year files that are new to a store of quantile sketches, and return its quantiles.
+
+    Files are told apart by path; only new ones are read. Each run writes a version ``<store>/v=<n>`` with
+    ``sketches``, ``files`` (all that were merged) and ``quantiles``, and then moves ``<store>/_current`` to it. So a
+    run that stops midway changes nothing, and a repeated one counts no file twice. With `overwrite`, the
+    new version holds the given files only.
+    """
+    root = store_path.rstrip("/")
+    version = int(storage.read_marker(spark, f"{root}/_current")) if storage.exists(spark, f"{root}/_current") else 0
+    earlier, target = f"{root}/v={version}", f"{root}/v={version + 1}"
+    found = files.list_files(spark, input_paths)
+    merged = spark.read.parquet(f"{earlier}/files") if version and not overwrite else found.limit(0)
+    new = [r.path for r in found.join(merged, "path", "left_anti").collect()]  # Spark lists a scan's files here anyway
+    if not new and version and not overwrite:
+        return spark.read.parquet(f"{earlier}/quantiles")
+    read = W.parse_readings(files.read_weather_files(spark, new), keep=[]) if new else None
+    sketches = [climate.value_sketches(read)] if new else []
+    if version and not overwrite:
+        sketches.append(spark.read.parquet(f"{earlier}/sketches"))
+    if not sketches:
+        raise FileNotFoundError(f"no files under {input_paths}")
+    climate.merge_sketches(*sketches).write.mode("overwrite").parquet(f"{target}/sketches")
+    names = spark.createDataFrame([(name,) for name in new], "path string")
+    merged.unionByName(names).write.mode("overwrite").parquet(f"{target}/files")
+    quantiles = climate.sketched_quantiles(spark.read.parquet(f"{target}/sketches"))
+    quantiles.write.mode("overwrite").parquet(f"{target}/quantiles")
+    storage.write_marker(spark, f"{root}/_current", str(version + 1))
+    return spark.read.parquet(f"{target}/quantiles")
+
+
 def load_audit(weather_lines: DataFrame) -> DataFrame:
     """Per delivered file: loaded_at, lines, readings, rejects, late readings and repeated lines."""
     line = F.col("line")

@@ -73,6 +73,11 @@ def read_numbered_lines(
     return numbered.select(file_col, (F.col("_id") + F.col("_shift")).alias("line_no"), line_col)
 
 
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(path) of every file under `paths`; the files are not read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_as_list(paths)).select("path")
+
+
 def read_weather_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(source_file, line) from headerless by-year CSV files; several paths form one input."""
     return read_lines(spark, paths, "source_file", "line")
