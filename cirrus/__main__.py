@@ -19,6 +19,7 @@ JOBS = {
     "station-quantiles": weather_jobs.station_quantiles_job,
     "word-count": text.word_count_job,
     "word-pairs": text.word_pairs_job,
+    "repeated-passages": text.repeated_passages_job,
     "link-graph": graph_jobs.link_graph_job,
     "top-pages": graph_jobs.top_pages_job,
     "top-pages-by-row": graph_jobs.top_pages_by_row_job,
@@ -27,6 +28,7 @@ JOBS = {
     "related-pages": page_jobs.related_pages_job,
     "missing-pages": page_jobs.missing_pages_job,
     "rank-traps": page_jobs.rank_traps_job,
+    "core-pages": page_jobs.core_pages_job,
     "page-ranks": page_jobs.page_ranks_job,
     "rank-changes": page_jobs.rank_changes_job,
 }
