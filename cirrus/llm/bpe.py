@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 3_000_000
 BUCKETS = 1024
 #: A byte that UTF-8 never uses stands between packed words.
 GAP = b"\xff"
@@ -125,8 +125,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", tex
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 chunk.add(key, split(value.as_py() or ""))
                 if chunk.size >= CHUNK_TOKENS:
-                    yield chunk.row(arrow)
-                    chunk = _Chunk()
+                    row, chunk = chunk.row(arrow), _Chunk()
+                    yield row
         if chunk.ids:
             yield chunk.row(arrow)
 

@@ -54,14 +54,24 @@ def read_turns(text: str) -> Iterator[tuple[str, str]]:
         at = end + len(CLOSE)
 
 
+def _shortened(system, most: int):
+    """A system turn of at most `most` tokens: its text is cut to as many bytes, as a token has one byte or more."""
+    if system is None or system["size"] <= most:
+        return system
+    text = system["text"].encode()[: max(0, most - MARK_TOKENS)].decode(errors="ignore")
+    return {"at": system["at"], "role": system["role"], "text": text, "size": len(text.encode()) + MARK_TOKENS}
+
+
 def cut(turns: list, system, budget: int, history: int) -> list[dict]:
     """Windows over one stretch of a conversation.
 
     `turns` have `at`, the tokens before them in the conversation, `size`, `role`, `text` and `fresh`;
-    those that are not fresh only serve as history. A turn that alone exceeds the budget has a window to
-    itself.
+    those that are not fresh only serve as history. A turn that does not fit beside the system turn has a window
+    to itself, the only kind that may exceed the budget. The system turn may take half of the budget in each
+    window. A longer one is written in full once, where it stands, and after that only its beginning is repeated.
     """
     turns = sorted(turns, key=lambda t: t["at"])
+    system = _shortened(system, budget // 2)
     begins = np.array([t["at"] for t in turns])
     ends = begins + np.array([t["size"] for t in turns])
     i, out = next((k for k, t in enumerate(turns) if t["fresh"]), len(turns)), []
@@ -72,6 +82,8 @@ def cut(turns: list, system, budget: int, history: int) -> list[dict]:
         stop = int(np.searchsorted(ends, begins[back] + room, "right"))
         if stop <= i:  # no new turn fits beside the history
             back, stop = i, max(i + 1, int(np.searchsorted(ends, begins[i] + room, "right")))
+        if stop == i + 1 and turns[i]["size"] > room:
+            lead, back = [], i
         lead += [t for t in turns[back:i] if not lead or t["at"] != system["at"]]
         fresh = turns[i:stop]
         text = "".join(write_turn(t["role"], t["text"])[0] for t in lead)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -23,8 +24,8 @@ from cirrus.llm.words import covered, runs
 from cirrus.sources import storage
 
 WINDOW = 10
-#: Text in one automaton, which takes up to a few hundred times that size.
-PART_BYTES = 2 * 2**20
+#: Text in one automaton, which takes up to about a hundred times that size.
+PART_BYTES = 10 * 2**20
 #: A-Z to a-z; every other ASCII character but 0-9 and a-z to a space; all bytes from 0x80 stay.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -32,37 +33,49 @@ FOLD = bytes(
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
-def build(items: list[tuple[str | None, bytes | None]]) -> ahocorasick.Automaton:
-    """The automaton over all windows; each pattern carries its width in words and the items it is in."""
-    found: dict[str, tuple[int, set[str]]] = {}
+class Passages(NamedTuple):
+    """The automaton over all windows, and the number of each benchmark word, its letters. The words need far fewer
+    states than their characters would. Each pattern carries its width and the items it is in."""
+
+    automaton: ahocorasick.Automaton
+    letters: dict[bytes, int]
+
+
+def build(items: list[tuple[str | None, bytes | None]]) -> Passages:
+    letters: dict[bytes, int] = {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for item, raw in items:
-        words = (raw or b"").translate(FOLD).split()
-        for start in range(max(1, len(words) - WINDOW + 1) if words else 0):
-            part = words[start : start + WINDOW]
-            pattern = f" {b' '.join(part).decode('latin-1')} "
-            found.setdefault(pattern, (len(part), set()))[1].add("" if item is None else item)
-    automaton = ahocorasick.Automaton()
-    for pattern, value in found.items():
-        automaton.add_word(pattern, value)
-    if found:
+        name = "" if item is None else item
+        word_ids = [letters.setdefault(w, len(letters) + 1) for w in (raw or b"").translate(FOLD).split()]
+        width = min(WINDOW, len(word_ids))
+        alone = (width, frozenset([name]))  # most windows are in one item, and all of these share this value
+        for start in range(len(word_ids) - width + 1 if word_ids else 0):
+            pattern = tuple(word_ids[start : start + width])
+            _, names = automaton.get(pattern, (width, None))
+            if names is None:
+                automaton.add_word(pattern, alone)
+            elif isinstance(names, set):
+                names.add(name)
+            elif name not in names:
+                automaton.add_word(pattern, (width, {*names, name}))
+    if letters:
         automaton.make_automaton()
-    return automaton
+    return Passages(automaton, letters)
 
 
-def hit_words(words: list[bytes], automaton: ahocorasick.Automaton) -> tuple[list[str], list[tuple[int, int]]]:
+def hit_words(words: list[bytes], passages: Passages) -> tuple[list[str], list[tuple[int, int]]]:
     """The items found in a text, given as folded words, and the runs of words that are hit."""
-    if not words or not len(automaton):
+    if not words or not passages.letters:
         return [], []
-    text = f" {b' '.join(words).decode('latin-1')} "
-    hits = list(automaton.iter(text))
+    known = passages.letters.get
+    hits = list(passages.automaton.iter(tuple([known(w, 0) for w in words])))
     if not hits:
         return [], []
-    spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 32)
-    after = np.searchsorted(spaces, [end for end, _ in hits])  # the number of words up to each hit's end
+    ends = np.array([end + 1 for end, _ in hits])
     hit = np.zeros(len(words), bool)
     widths = np.array([width for _, (width, _) in hits])
     for width in np.unique(widths):
-        hit |= covered(np.unique(after[widths == width] - width), int(width), len(words))
+        hit |= covered(np.unique(ends[widths == width] - width), int(width), len(words))
     return sorted(set().union(*(found for _, (_, found) in hits))), runs(hit)
 
 

@@ -85,7 +85,8 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, pii.BASE_KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans")
+        "doc_id", *map(count, pii.BASE_KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans"),
+        F.size(spans).cast("long").alias("n_spans"),
     )
 
 
