@@ -53,6 +53,10 @@ def canonical(text: Column) -> Column:
     return F.trim(out)
 
 
+#: Known texts, of some hundred bytes each, up to which their digests are broadcast.
+SMALL = 50_000
+
+
 def digest(text: Column) -> Column:
     """Digest of the canonical form; null for a text without words."""
     return F.sha2(F.nullif(canonical(text), F.lit("")), 256)
@@ -68,10 +72,12 @@ def recognise(texts: DataFrame, known: DataFrame, text: str = "text", into: str
     """`texts` with the licence that each whole text is, or null.
 
     Null texts and texts without words are no licence. If a text is known under several names, the first in
-    alphabetical order is given.
+    alphabetical order is given. Up to `SMALL` known texts are sent to all tasks, and `texts` stay where they are.
     """
     names = known.select(F.col("license"), digest(F.col("text")).alias("_digest")).filter("_digest is not null")
     names = names.groupBy("_digest").agg(F.min("license").alias(into))
+    if names.count() <= SMALL:
+        names = F.broadcast(names)
     return texts.withColumn("_digest", digest(F.col(text))).join(names, "_digest", "left").drop("_digest")
 
 

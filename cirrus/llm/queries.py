@@ -118,17 +118,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the licence that its whole text is, and those that lines, blocks or runs of blocks in it are."""
-    known = licenses.known_licenses(spark)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    docs = docs.withColumn("passages", licenses.passages(F.col("text"), known))
+    return found_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"), licenses.known_licenses(spark))
+
+
+def found_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(doc_id, license, notices) for each row of (doc_id, text), also where ids are null or repeated."""
+    docs = docs.withColumn("row", F.monotonically_increasing_id()).withColumn("passages", licenses.passages(F.col("text"), known))
     parts = F.concat(F.coalesce(F.split("text", "\n"), F.array()), F.coalesce("passages", F.array()))
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("text")))
-    texts = docs.select("doc_id", F.inline(F.concat(whole, F.transform(parts, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))))
-    found = licenses.recognise(texts, known)
-    return found.groupBy("doc_id").agg(
+    texts = docs.select("row", "doc_id", F.inline(F.concat(whole, F.transform(parts, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))))
+    found = licenses.recognise(texts, known).filter("whole or _license is not null")
+    return found.groupBy("row", "doc_id").agg(
         F.min(F.when(F.col("whole"), F.col("_license"))).alias("license"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("_license")))).alias("notices"),
-    )
+    ).drop("row")
 
 
 def _read_back(windows: Iterator[dict]) -> Iterator[dict]:

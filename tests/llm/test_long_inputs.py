@@ -5,7 +5,7 @@ import re
 
 import tiktoken
 
-from cirrus.llm import bpe, chat, decontaminate
+from cirrus.llm import bpe, chat, decontaminate, licenses, queries
 
 
 def test_a_long_system_turn_does_not_multiply_the_output(spark):
@@ -57,3 +57,13 @@ def test_token_ids_are_those_of_the_tokenizer(spark):
     texts = ["".join(pick.choices(pieces, k=30)) for _ in range(50)] + ["", None, "many different w" + " ".join(map(str, range(200_000)))]
     found = bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect()
     assert {r.doc_id: r.token_ids for r in found} == {i: encoding.encode_ordinary(t or "") for i, t in enumerate(texts)}
+
+
+def test_licences_of_rows_that_share_an_id_stay_apart(spark):
+    known = spark.createDataFrame([("short", "Do what you like."), ("long", "You may copy this,\nbut not sell it.")], "license string, text string")
+    texts = [(1, "do WHAT you like"), (1, "Notes\nDo what you like.\n"), (None, "you may copy this but not sell it"), (None, None), (2, "")]
+    found = queries.found_licenses(spark.createDataFrame(texts, "doc_id long, text string"), known)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(
+        [(1, "short", ["short"]), (1, None, ["short"]), (None, "long", ["long"]), (None, None, []), (2, None, [])], key=repr
+    )
+    assert licenses.recognise(known.limit(0), known).count() == 0
