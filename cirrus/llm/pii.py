@@ -97,10 +97,19 @@ def _locate(text: Column, pattern: str, matches: Column) -> Column:
     return F.when(F.size(matches) > 0, located).otherwise(empty)
 
 
+#: A character that every match has. Texts without it are not searched.
+NEEDED = {"email": "@", "phone": "+"}
+
+
+def _matches(text: Column, kind: str, pattern: str) -> Column:
+    every = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(text.contains(NEEDED[kind]), every).otherwise(F.array().cast("array<string>")) if kind in NEEDED else every
+
+
 def _with_spans(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Add `_<kind>`: the located, valid matches of each pattern in the column `_text`."""
     text = F.col("_text")
-    found = texts.withColumns({f"_{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in patterns.items()})
+    found = texts.withColumns({f"_{k}": _matches(text, k, p) for k, p in patterns.items()})
     found = found.withColumns({f"_{k}": _locate(text, p, F.col(f"_{k}")) for k, p in patterns.items()})
     return found.withColumns({f"_{k}": _keep_valid(k) for k in patterns})
 
