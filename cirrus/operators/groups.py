@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,40 @@ def _label(column: str, turn: int):
     return F.struct(F.xxhash64(F.lit(turn), column).alias("hash"), F.col(column).alias("page"))
 
 
+def _without_chains(links: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """The links without pages whose group follows from their neighbours, and the bridges taken out in each step.
+
+    A page without links in, or without links out, is alone and goes. A page with one of each is a bridge (page,
+    before, after), and a link from before to after takes its place. Of neighbouring bridges only one goes in a step, the first in
+    a random order, so a step takes a third of a chain and a chain is gone after a number of steps that grows with
+    the logarithm of its length.
+    """
+    bridges = []
+    while True:
+        step = len(bridges)
+        into = links.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("n_in"), F.min("src").alias("before"))
+        out = links.groupBy(F.col("src").alias("page")).agg(F.count(F.lit(1)).alias("n_out"), F.min("dst").alias("after"))
+        first = (_label("page", step) < _label("before", step)) & (_label("page", step) < _label("after", step))
+        bridge = (F.col("n_in") == 1) & (F.col("n_out") == 1)
+        ends = into.join(out, "page", "full").filter("n_in is null or n_out is null or (n_in = 1 and n_out = 1)")
+        ends = store(ends.select("page", "before", "after", F.coalesce(bridge, F.lit(False)).alias("bridge"), first.alias("first")), f"ends-{step}")
+        if ends.isEmpty():
+            return links, bridges
+        gone = ends.filter("first or not bridge").select("page")
+        taken = ends.filter("first and bridge").select("page", "before", "after")
+        rest = links.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti").select("src", "dst")
+        links = store(rest.union(taken.filter("before != after").select("before", "after")).distinct(), f"shortened-{step}")
+        bridges.append(taken)
+
+
+def _with_bridges(groups: DataFrame, bridges: DataFrame) -> DataFrame:
+    """`groups` with the bridges whose two neighbours are in one group, or are one page."""
+    known = bridges.join(groups.toDF("before", "root"), "before", "left").join(groups.toDF("after", "after_root"), "after", "left")
+    known = known.withColumns({"root": F.coalesce("root", "before"), "after_root": F.coalesce("after_root", "after")})
+    inside = known.filter("root = after_root")
+    return groups.union(inside.select("page", "root")).union(inside.select("before", "root")).distinct()
+
+
 def mutual_groups(edges: DataFrame) -> DataFrame:
     """(page, root): every page in a group of two or more mutually reachable pages, with one page that names it.
 
@@ -21,7 +57,7 @@ def mutual_groups(edges: DataFrame) -> DataFrame:
     and all with the same pair are a group. Pages of one group always agree in both, so links between
     pages that differ are dropped, and the next turn goes on with the rest. The number of turns grows with the
     logarithm of the number of groups. The steps of a turn grow with the longest of the shortest paths; in
-    each step only pages that learned something pass it on.
+    each step only pages that learned something pass it on. Chains of pages are shortened first, so they add no steps.
     """
     spark = edges.sparkSession
     root = storage.shared_work_dir(spark, "page-groups")
@@ -30,7 +66,7 @@ def mutual_groups(edges: DataFrame) -> DataFrame:
         rows.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    links = store(edges.select("src", "dst").filter("src != dst").distinct(), "links")
+    links, bridges = _without_chains(store(edges.select("src", "dst").filter("src != dst").distinct(), "links"), store)
     groups = spark.createDataFrame([], "page string, root string")
     turn = 0
     while not links.isEmpty():
@@ -56,6 +92,8 @@ def mutual_groups(edges: DataFrame) -> DataFrame:
         links = links.join(left.toDF("src", "reach"), "src").join(left.toDF("dst", "dst_reach"), "dst")
         turn += 1
         links = store(links.filter("reach = dst_reach").select("src", "dst"), f"links-{turn}")
+    for number, taken in reversed(list(enumerate(bridges))):
+        groups = store(_with_bridges(groups, taken), f"groups-{number}")
     return groups
 
 

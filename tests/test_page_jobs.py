@@ -6,6 +6,8 @@ import re
 import unicodedata
 from collections import Counter
 
+import pytest
+
 from cirrus.functions.xhtml import content_text
 from cirrus.operators import graph as G
 from cirrus.operators import search
@@ -90,6 +92,27 @@ def test_related_pages_match_all_pairs(spark):
         assert found == brute.related(edges)
 
 
+@pytest.mark.parametrize("list_links", [2, 6])
+def test_related_pages_on_long_lists_match_all_pairs(spark, list_links):
+    lists = [(f"list{i}", f"p{j}") for i, step in enumerate((1, 2, 3)) for j in range(0, 40, step)]
+    edges = lists + random_edges(4, 40, 60)
+    found = {}
+    for r in related_pages(edge_table(spark, edges), 4, list_links).orderBy("page", "position").collect():
+        found.setdefault(r.page, []).append((r.related, r.common, r.similarity))
+    assert found == brute.related(edges, 4)
+
+
+def test_rank_traps_of_long_chains(spark):
+    n = 2000
+    ring = [(f"r{i}", f"r{(i + 1) % n}") for i in range(n)]
+    chain = [("r0", "c0")] + [(f"c{i}", f"c{i + 1}") for i in range(n)] + [(f"c{n}", "a"), ("a", "b"), ("b", "a")]
+    table = edge_table(spark, ring + chain)
+    pages = table.select("src").union(table.select("dst")).distinct().toDF("page")
+    found = {r.page: (r.group_name, r.group_pages, r.trap) for r in rank_traps(pages, table).collect()}
+    expected = {s: ("r0", n, False) for s, _ in ring} | {f"c{i}": (f"c{i}", 1, False) for i in range(n + 1)}
+    assert found == expected | {"a": ("a", 2, True), "b": ("a", 2, True)}
+
+
 def test_rank_traps_match_reachability(spark):
     chain = [(f"c{i}", f"c{i + 1}") for i in range(12)] + [("c12", "c9"), ("loop", "loop"), ("c3", "loop")]
     for edges in (chain, random_edges(5, 60, 75), [("a", "b")]):
