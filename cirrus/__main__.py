@@ -29,6 +29,7 @@ JOBS = {
     "missing-pages": page_jobs.missing_pages_job,
     "rank-traps": page_jobs.rank_traps_job,
     "core-pages": page_jobs.core_pages_job,
+    "page-topics": page_jobs.page_topics_job,
     "page-ranks": page_jobs.page_ranks_job,
     "rank-changes": page_jobs.rank_changes_job,
 }

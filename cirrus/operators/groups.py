@@ -19,23 +19,24 @@ def _without_chains(links: DataFrame, store: Callable[[DataFrame, str], DataFram
     """The links without pages whose group follows from their neighbours, and the bridges taken out in each step.
 
     A page without links in, or without links out, is alone and goes. A page with one of each is a bridge (page,
-    before, after), and a link from before to after takes its place. Of neighbouring bridges only one goes in a step, the first in
-    a random order, so a step takes a third of a chain and a chain is gone after a number of steps that grows with
-    the logarithm of its length.
+    before, after), and a link from before to after takes its place. Of neighbouring bridges only the first in a random
+    order goes in a step. So a step takes a third of a chain, and the steps grow with the logarithm of its length.
     """
     bridges = []
     while True:
         step = len(bridges)
         into = links.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("n_in"), F.min("src").alias("before"))
         out = links.groupBy(F.col("src").alias("page")).agg(F.count(F.lit(1)).alias("n_out"), F.min("dst").alias("after"))
-        first = (_label("page", step) < _label("before", step)) & (_label("page", step) < _label("after", step))
-        bridge = (F.col("n_in") == 1) & (F.col("n_out") == 1)
         ends = into.join(out, "page", "full").filter("n_in is null or n_out is null or (n_in = 1 and n_out = 1)")
-        ends = store(ends.select("page", "before", "after", F.coalesce(bridge, F.lit(False)).alias("bridge"), first.alias("first")), f"ends-{step}")
+        ends = store(ends.select("page", "before", "after"), f"ends-{step}")
         if ends.isEmpty():
             return links, bridges
-        gone = ends.filter("first or not bridge").select("page")
-        taken = ends.filter("first and bridge").select("page", "before", "after")
+        every = ends.filter("before is not null and after is not null")
+        later = every.filter(_label("before", step) < _label("page", step)).select("page", F.col("before").alias("beside"))
+        later = later.union(every.filter(_label("after", step) < _label("page", step)).select("page", "after"))
+        later = later.join(every.select(F.col("page").alias("beside")), "beside", "left_semi")
+        taken = store(every.join(later, "page", "left_anti").select("page", "before", "after"), f"bridges-{step}")
+        gone = ends.filter("before is null or after is null").select("page").union(taken.select("page"))
         rest = links.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti").select("src", "dst")
         links = store(rest.union(taken.filter("before != after").select("before", "after")).distinct(), f"shortened-{step}")
         bridges.append(taken)
