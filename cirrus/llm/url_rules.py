@@ -9,11 +9,14 @@ confirmed on the stored string.
 
 from __future__ import annotations
 
-import uuid
+import fcntl
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -38,48 +41,70 @@ def path(url: Column) -> Column:
 class RuleFiles:
     """A rule list stored for memory mapping; `write` makes it and ships it to the executors.
 
-    `<name>.keys` has a record for each rule in digest order: its digest, the place of its string and
-    whether it blocks. `<name>.text` has the strings.
+    Tasks pack the rules in digest order, each into a file of its own. The first worker of an executor that needs them
+    joins the files into two local ones, which all workers there map: `<name>.keys` has a record for each rule,
+    with its digest, the place of its string and whether it blocks, and `<name>.text` has the strings.
     """
 
     RECORD = np.dtype([("digest", "<u8"), ("start", "<u8"), ("size", "<u4"), ("block", "<u4")])
 
-    def __init__(self, name: str, path_sizes: list[int], host_labels: int):
-        self.name, self.path_sizes, self.host_labels = name, path_sizes, host_labels
+    def __init__(self, name: str, parts: list[str], path_sizes: list[int], host_labels: int):
+        self.name, self.parts, self.path_sizes, self.host_labels = name, parts, path_sizes, host_labels
 
     @classmethod
     def write(cls, rules: DataFrame) -> RuleFiles:
-        """Store (rule, action) rows, through the shared checkpoint folder.
+        """Store (rule, action) rows in the shared checkpoint folder.
 
-        Rows stream through the driver in digest order; it never holds more than one partition. Where a
-        rule is listed with both actions, it blocks. Rows without a rule are left out.
+        Where a rule is listed with both actions, it blocks. Rows without a rule are left out.
         """
         spark = rules.sparkSession
         rules = rules.filter("rule is not null").groupBy("rule").agg(F.max(F.col("action") == BLOCK).alias("block"))
         # digests are compared as unsigned numbers, which order like their hexadecimal digits
-        ordered = rules.select("rule", "block", F.xxhash64("rule").alias("h")).orderBy(F.lpad(F.hex("h"), 16, "0"))
+        ordered = rules.select(F.col("rule").cast("binary"), "block", F.xxhash64("rule").alias("h")).orderBy(F.lpad(F.hex("h"), 16, "0"))
+        folder = storage.shared_work_dir(spark, "url-rules")
+        ordered.mapInArrow(cls._pack, "keys binary, text binary").write.parquet(folder)
+        parts = sorted(n for n in storage.list_names(spark, folder) if n.startswith("part-"))
+        for part in parts:
+            spark.sparkContext.addFile(f"{folder}/{part}")
         name = F.substring_index("rule", "/", 1)
         sizes = rules.groupBy((F.length("rule") - F.length(name)).alias("path")).agg(F.max(F.size(F.split(name, r"\."))).alias("labels"))
         sizes = sizes.collect()
-        out = cls(f"url-rules-{uuid.uuid4().hex}", sorted(r.path for r in sizes), max((r.labels for r in sizes), default=0))
-        folder = storage.shared_work_dir(spark, "url-rules")
-        with storage.writer(spark, f"{folder}/{out.name}.keys") as keys, storage.writer(spark, f"{folder}/{out.name}.text") as text:
-            start = 0
-            for row in ordered.toLocalIterator():
-                raw = row.rule.encode()
-                keys.write(np.array([(row.h % 2**64, start, len(raw), row.block)], cls.RECORD).tobytes())
-                text.write(raw)
-                start += len(raw)
-        for end in ("keys", "text"):
-            spark.sparkContext.addFile(f"{folder}/{out.name}.{end}")
-        return out
+        return cls(folder.rsplit("/", 1)[-1], parts, sorted(r.path for r in sizes), max((r.labels for r in sizes), default=0))
+
+    @classmethod
+    def _pack(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The records and the strings of each batch; places count from the start of the batch."""
+        for batch in batches:
+            keys, rules = np.zeros(batch.num_rows, cls.RECORD), batch["rule"].to_pylist()
+            keys["digest"] = batch["h"].to_numpy().view(np.uint64)
+            keys["size"] = np.fromiter(map(len, rules), np.uint32, len(rules))
+            keys["start"] = np.cumsum(keys["size"], dtype=np.uint64) - keys["size"]
+            keys["block"] = batch["block"].to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_pydict({"keys": [keys.tobytes()], "text": [b"".join(rules)]}, pa.schema({"keys": pa.binary(), "text": pa.binary()}))
+
+    def _join(self, keys_path: str, text_path: str) -> None:
+        start = 0
+        with open(f"{keys_path}.new", "wb") as keys_file, open(text_path, "wb") as text_file:
+            for part in self.parts:
+                for batch in pq.ParquetFile(SparkFiles.get(part)).iter_batches(batch_size=1):
+                    keys, text = (batch[c][0].as_py() for c in ("keys", "text"))
+                    records = np.frombuffer(keys, self.RECORD).copy()
+                    records["start"] += start
+                    keys_file.write(records.tobytes())
+                    text_file.write(text)
+                    start += len(text)
+        os.rename(f"{keys_path}.new", keys_path)  # only whole files have this name
 
     def open(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, text = (SparkFiles.get(f"{self.name}.{end}") for end in ("keys", "text"))
-        try:
-            return np.memmap(keys, self.RECORD, "r"), np.memmap(text, np.uint8, "r")
-        except ValueError:  # an empty file cannot be mapped
+        keys, text = (os.path.join(SparkFiles.getRootDirectory(), f"{self.name}.{end}") for end in ("keys", "text"))
+        if not os.path.exists(keys):
+            with open(f"{keys}.lock", "w") as lock:
+                fcntl.flock(lock, fcntl.LOCK_EX)
+                if not os.path.exists(keys):
+                    self._join(keys, text)
+        if not os.path.getsize(keys):  # an empty file cannot be mapped
             return np.zeros(0, self.RECORD), np.zeros(0, np.uint8)
+        return np.memmap(keys, self.RECORD, "r"), np.memmap(text, np.uint8, "r")
 
 
 def _candidates(name: str, place: str, path_sizes: list[int], host_labels: int) -> Iterator[str]:
