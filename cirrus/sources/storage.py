@@ -7,9 +7,6 @@ the same as local ones.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from io import BufferedWriter, RawIOBase
 
 from pyspark.sql import SparkSession
 
@@ -55,30 +52,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     context.rename(new, jvm.org.apache.hadoop.fs.Path(path), options)
 
 
-class _Stream(RawIOBase):
-    def __init__(self, out):
-        self.out = out
-
-    def writable(self) -> bool:
-        return True
-
-    def write(self, data) -> int:
-        self.out.write(bytearray(data))
-        return len(data)
-
-
-@contextmanager
-def writer(spark: SparkSession, path: str) -> Iterator[BufferedWriter]:
-    """A buffered binary stream into a new file at `path`."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, False)
-    try:
-        with BufferedWriter(_Stream(out), 2**20) as stream:
-            yield stream
-    finally:
-        out.close()
-
-
 def read_marker(spark: SparkSession, path: str) -> str:
     fs, p = _fs_and_path(spark, path)
     stream = fs.open(p)
