@@ -64,8 +64,7 @@ def mutual_groups(edges: DataFrame) -> DataFrame:
     root = storage.shared_work_dir(spark, "page-groups")
 
     def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
+        return storage.stored(rows, f"{root}/{name}")
 
     links, bridges = _without_chains(store(edges.select("src", "dst").filter("src != dst").distinct(), "links"), store)
     groups = spark.createDataFrame([], "page string, root string")

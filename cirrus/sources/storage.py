@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -77,3 +77,9 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """`rows` written to a new folder and read back. The schema is known, so no job looks for it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
