@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cirrus.llm import votes
 from cirrus.llm.words import repeated_words
+from cirrus.sources import storage
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -90,31 +91,36 @@ def _votes(measured: DataFrame, into: str, prefix: str) -> tuple[DataFrame, list
     return measured.withColumns(columns), list(columns)
 
 
-def fit_rules(docs: DataFrame, text: str = "text") -> votes.VoteModel:
-    """Estimate how far each rule can be trusted, over all texts that pass the hard limits."""
-    measured = with_measures(docs.select(F.col(text).alias("text")), "_m")
-    voted, names = _votes(measured.filter(~base_failed(F.col("_m"))), "_m", "_vote_")
+def fit_rules(measured: DataFrame, measures: str = "_measures") -> votes.VoteModel:
+    """Estimate how far each rule can be trusted, over all measured texts that pass the hard limits."""
+    voted, names = _votes(measured.filter(~base_failed(F.col(measures))), measures, "_vote_")
     return votes.fit(voted, names)
 
 
-def judge(docs: DataFrame, model: votes.VoteModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """`docs` with a struct column `_quality`: the measures, `base_failed`, `probability` and `kept`.
+def judge(measured: DataFrame, model: votes.VoteModel, measures: str = "_measures", threshold: float = 0.5) -> DataFrame:
+    """`measured` with a struct column `_quality` in place of the measures: these, `base_failed`, `probability`
+    and `kept`.
 
     A null text is judged like an empty one, which has too few words. Repeated rows are judged alike.
     """
-    voted, names = _votes(with_measures(docs, "_m", text), "_m", "_vote_")
-    failed = base_failed(F.col("_m"))
+    voted, names = _votes(measured, measures, "_vote_")
+    failed = base_failed(F.col(measures))
     p = model.probability()
     out = F.struct(
-        *(F.col(f"_m.{m}") for m in MEASURES),
+        *(F.col(f"{measures}.{m}") for m in MEASURES),
         failed.alias("base_failed"),
         p.alias("probability"),
         (~failed & (p >= threshold)).alias("kept"),
     )
-    return voted.withColumn("_quality", out).drop("_m", *names)
+    return voted.withColumn("_quality", out).drop(measures, *names)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of `docs` whose text passes, with unchanged columns."""
-    judged = judge(docs, fit_rules(docs, text), text)
-    return judged.filter("_quality.kept").drop("_quality")
+    """The rows of `docs` whose text passes, with unchanged columns, whatever their names.
+
+    Texts within the hard limits are stored with their measures, first to fit the rules and then to judge them.
+    """
+    rows = with_measures(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), "_measures").drop("text")
+    path = storage.shared_work_dir(docs.sparkSession, "measured-texts")
+    rows = storage.stored(rows.filter(~base_failed(F.col("_measures"))), path)
+    return judge(rows, fit_rules(rows)).filter("_quality.kept").select("row.*")

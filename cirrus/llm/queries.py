@@ -22,8 +22,8 @@ from cirrus.sources.tables import read_table
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the measures of its text, whether a hard limit rejects it, and the verdict."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    judged = quality.judge(docs, quality.fit_rules(docs))
-    return judged.select("doc_id", "_quality.*")
+    measured = stored(quality.with_measures(docs, "_measures").drop("text"), "text-measures")
+    return quality.judge(measured, quality.fit_rules(measured)).select("doc_id", "_quality.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

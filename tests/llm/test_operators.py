@@ -41,6 +41,8 @@ def test_quality_keeps_columns_and_drops_junk(spark, docs):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3}
     assert quality.keep_good(docs.limit(0)).count() == 0
+    clash = quality.keep_good(docs.selectExpr("text", "doc_id as _measures", "1 as _quality", "2 as row", "3 as _vote_few_symbols"))
+    assert {tuple(r)[1:] for r in clash.collect()} == {(i, 1, 2, 3) for i in range(4)}
 
 
 def test_near_duplicates_match_all_pairs(spark, docs):
