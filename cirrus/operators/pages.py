@@ -2,15 +2,13 @@
 
 A dump line is ``name:xhtml``. The steps are cheap JVM-side tests first (separator, page name),
 then one Python pass that judges well-formedness and harvests content links, then JVM-side URL
-decoding and target extraction. Only the page text and its key columns enter the Python workers,
-in Arrow batches.
+decoding and target extraction. Only the page text enters the Python workers, a few pages at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,17 +55,18 @@ def filter_page_names(pages: DataFrame) -> DataFrame:
     return pages.filter(good_page_name(F.col("page")))
 
 
-def _harvest_batches(container_id: str, carried: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            html = batch.column(batch.schema.get_field_index("html")).to_pylist()
-            judged = [harvest_links(h, container_id) for h in html]
-            arrays = [batch.column(batch.schema.get_field_index(c)) for c in carried]
-            arrays.append(pa.array([ok for ok, _ in judged], type=pa.bool_()))
-            arrays.append(pa.array([links for _, links in judged], type=pa.list_(pa.string())))
-            yield pa.RecordBatch.from_arrays(arrays, names=[*carried, "well_formed", "hrefs"])
+#: What :func:`harvest_links` returns.
+_HARVEST = T.StructType([T.StructField("well_formed", T.BooleanType()), T.StructField("hrefs", T.ArrayType(T.StringType()))])
 
-    return run
+
+def on_each_page(function: Callable[[str | None], object], result: T.DataType | str, html: str = "html") -> Column:
+    """`function` of every page's text, in Python.
+
+    Pages vary from a line to megabytes. A plain UDF takes them a hundred at a time, where an Arrow batch would
+    hold ten thousand in each worker. It is marked as not deterministic, so that a filter on the result does
+    not make Spark parse each page twice.
+    """
+    return F.udf(function, result, useArrow=False).asNondeterministic()(F.col(html))
 
 
 def spread_for_parsing(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -87,20 +86,12 @@ def spread_for_parsing(pages: DataFrame, min_partitions: int | None = None) -> D
 def extract_links(pages: DataFrame, container_id: str = CONTAINER_ID) -> DataFrame:
     """Add well_formed and hrefs (NULL when not well-formed) to (..., page, html); html is dropped.
 
-    Runs expat on each page inside ``mapInArrow``. The batch size in bytes is bounded by
-    ``spark.sql.execution.arrow.maxBytesPerBatch``, which keeps very long pages from filling a worker.
+    Runs expat on one page after the other, so a worker's memory doesn't grow with the number of pages.
     """
     pages = spread_for_parsing(pages)
     carried = _carried(pages, ["html"])
-    fields = [f for f in pages.schema.fields if f.name in carried]
-    schema = T.StructType(
-        [
-            *fields,
-            T.StructField("well_formed", T.BooleanType(), False),
-            T.StructField("hrefs", T.ArrayType(T.StringType(), True), True),
-        ]
-    )
-    return pages.select(*carried, "html").mapInArrow(_harvest_batches(container_id, carried), schema)
+    harvest = on_each_page(lambda html: harvest_links(html, container_id), _HARVEST)
+    return pages.select(*carried, harvest.alias("_harvest")).select(*carried, "_harvest.well_formed", "_harvest.hrefs")
 
 
 def drop_malformed_pages(parsed: DataFrame) -> DataFrame:

@@ -34,7 +34,10 @@ def test_top_k_is_a_per_task_top_k(spark):
 
 def test_only_the_link_harvest_runs_python(spark):
     folder = data_dir("sf0.001")
-    assert "MapInArrow" in plan_text(links.extract_links(spark, folder))
+    # pages go to Python a few at a time, and once: an Arrow batch would hold thousands of them
+    plan = plan_text(links.drop_malformed_pages(spark, folder))
+    assert plan.count("BatchEvalPython") == 1 and "MapInArrow" not in plan
+    assert "BatchEvalPython" in plan_text(links.extract_links(spark, folder))
     for df in (weather.station_year_series(spark, folder), text.word_count(spark, folder), links.scan_page_dump(spark, folder)):
         plan = plan_text(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
