@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.xhtml import content_text
-from cirrus.operators.pages import spread_for_parsing
+from cirrus.operators.pages import on_each_page, spread_for_parsing
 
 
 class _Blanks(dict):
@@ -30,16 +28,14 @@ def terms(text: str, blanks: dict[int, int]) -> list[str]:
 def count_terms(pages: DataFrame) -> DataFrame:
     """(page, terms) of the well-formed pages in (page, html): a map from each term to its occurrences."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blanks = _Blanks()
-        for batch in batches:
-            texts = map(content_text, batch["html"].to_pylist())
-            found = [(page, text) for page, text in zip(batch["page"].to_pylist(), texts) if text is not None]
-            counts = [list(Counter(terms(text, blanks)).items()) for _, text in found]
-            columns = [pa.array([page for page, _ in found], pa.string()), pa.array(counts, pa.map_(pa.string(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["page", "terms"])
+    blanks = _Blanks()
 
-    return spread_for_parsing(pages.select("page", "html")).mapInArrow(run, "page string, terms map<string, bigint>")
+    def count(html: str | None) -> dict[str, int] | None:
+        text = content_text(html)
+        return None if text is None else dict(Counter(terms(text, blanks)))
+
+    counted = on_each_page(count, "map<string, bigint>").alias("terms")
+    return spread_for_parsing(pages.select("page", "html")).select("page", counted).filter("terms is not null")
 
 
 def term_uses(counted: DataFrame) -> DataFrame:

@@ -69,3 +69,13 @@ def test_a_round_shuffles_only_the_inflow(spark):
     exchanges = [line for line in outside_caches(plan) if "Exchange" in line]
     assert len(exchanges) == 1 and "hashpartitioning(dst" in exchanges[0]
     model.release()
+
+
+def test_terms_are_counted_a_few_pages_at_a_time(spark):
+    from cirrus.operators.search import count_terms
+
+    pages = spark.createDataFrame([("a", '<div id="bodyContent">one two one</div>'), ("b", "<div>")], "page string, html string")
+    counted = count_terms(pages)
+    plan = plan_text(counted)
+    assert plan.count("BatchEvalPython") == 1 and "MapInArrow" not in plan
+    assert [(r.page, r.terms) for r in counted.collect()] == [("a", {"one": 2, "two": 1})]
