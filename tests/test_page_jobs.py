@@ -130,3 +130,13 @@ def test_rank_traps_of_the_dump(spark):
     found = {r.page: (r.group_name, r.group_pages, r.trap) for r in rank_traps(g.vertices, g.edges).collect()}
     assert found == brute.traps(vertices, edges)
     assert G.vertex_count(g.vertices).first().n == len(found)
+
+
+def test_pairs_of_related_pages_hold_numbers_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr("cirrus.sources.storage.shared_work_dir", lambda spark, purpose: f"{scratch}/{purpose}")
+    edges = {("x", "a"): 1, ("x", "b"): 1, ("y", "b"): 1}
+    frame = spark.createDataFrame(list(edges), "src string, dst string")
+    found = [(r.page, r.related, r.common, r.similarity) for r in related_pages(frame).collect()]
+    assert sorted(found) == [("a", "b", 1, 0.5), ("b", "a", 1, 0.5)]
+    # millions of pairs are made of these, and hashes don't compress
+    assert spark.read.parquet(f"{scratch}/related-pages/linked").schema["kind"].dataType.names == ["number", "links", "lists"]
