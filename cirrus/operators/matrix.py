@@ -145,7 +145,8 @@ class TiledMatrix:
     def products(self, vector: DataFrame, default: float = 0.0) -> DataFrame:
         """(i, p): w * x(j) for every cell."""
         x = F.coalesce(F.get("xs", F.col("at")), F.lit(float(default)))
-        return self.cells.join(self.pieces(vector, default), "tile", "left").select("i", (F.col("w") * x).alias("p"))
+        pieces = self.pieces(vector, default).hint("merge")  # they go to the tiles, not through the driver to all workers
+        return self.cells.join(pieces, "tile", "left").select("i", (F.col("w") * x).alias("p"))
 
 
 def matvec_by_row(matrix: DataFrame, vector: DataFrame, default: float = 0.0, partitions: int | None = None) -> DataFrame:

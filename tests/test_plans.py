@@ -79,3 +79,11 @@ def test_terms_are_counted_a_few_pages_at_a_time(spark):
     plan = plan_text(counted)
     assert plan.count("BatchEvalPython") == 1 and "MapInArrow" not in plan
     assert [(r.page, r.terms) for r in counted.collect()] == [("a", {"one": 2, "two": 1})]
+
+
+def test_rank_vectors_do_not_pass_through_the_driver(spark):
+    from cirrus.operators.matrix import TiledMatrix
+
+    matrix = spark.createDataFrame([(0, 1, 1.0), (1, 0, 1.0)], "i long, j long, w double")
+    vector = spark.range(2).selectExpr("id", "0.5D as x")
+    assert "Broadcast" not in plan_text(TiledMatrix.cut(matrix, 2, 2).products(vector))
