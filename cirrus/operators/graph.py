@@ -303,7 +303,7 @@ def pagerank_until_converged(
 
     The update contracts by (1 - alpha) per round, so a change below `tolerance` bounds the distance
     to the fixed point by about tolerance * (1 - alpha) / alpha relative. The change is gathered
-    with the round itself, by a co-partitioned join of the old and new ranks. Raises RuntimeError when
+    with the round itself, by a co-partitioned join of the old and new ranks, which never pass through the driver. Raises RuntimeError when
     `max_rounds` rounds don't get there.
     """
     graph = RankGraph(vertices, edges, partitions)
@@ -318,7 +318,7 @@ def pagerank_until_converged(
             step = graph.step(ranks, mass, alpha)
             previous = ranks.select("page", F.col("rank").alias("previous"))
             change = F.abs(F.col("rank") - F.col("previous")) / F.col("rank")
-            joined = step.join(previous, "page").observe(
+            joined = step.join(previous.hint("merge"), "page").observe(
                 observation,
                 F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
                 F.max(change).alias("change"),

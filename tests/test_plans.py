@@ -87,3 +87,14 @@ def test_rank_vectors_do_not_pass_through_the_driver(spark):
     matrix = spark.createDataFrame([(0, 1, 1.0), (1, 0, 1.0)], "i long, j long, w double")
     vector = spark.range(2).selectExpr("id", "0.5D as x")
     assert "Broadcast" not in plan_text(TiledMatrix.cut(matrix, 2, 2).products(vector))
+
+
+def test_converging_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    from cirrus.operators import graph as G
+
+    plans, store = [], G.RoundFiles.__call__
+    monkeypatch.setattr(G.RoundFiles, "__call__", lambda self, k, ranks: plans.append(plan_text(ranks)) or store(self, k, ranks))
+    vertices = spark.createDataFrame([("a",), ("b",)], "page string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    G.pagerank_until_converged(vertices, edges)
+    assert len(plans) > 1 and not any("BroadcastExchange" in "".join(outside_caches(plan)) for plan in plans)
