@@ -73,6 +73,11 @@ def test_links_find_every_close_pair(spark, max_bits):
     assert {p for r in found for p in ((r.a, r.b), (r.b, r.a))} == near
 
 
+def test_links_do_not_pass_through_the_driver(spark):
+    prints = spark.range(3).withColumnRenamed("id", "fp")
+    assert "Broadcast" not in simhash.links(prints, 2)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_chain(spark):
     chain = [(i + 1, i) for i in range(40)] + [(100, 101), (100, 101), (5, 5)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
