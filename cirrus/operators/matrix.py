@@ -68,14 +68,15 @@ def encode_edges(edges: DataFrame, ids: DataFrame, partitions: int | None = None
     A hub page may be the target of a large share of all edges. Edges to such hot targets are
     encoded through a broadcast of their few ids, which are looked up once, and only the other edges
     take part in the shuffle join on dst, so no task receives a hub's whole in-link set. A source's
-    edges are bounded by its page, so the join on src needs no such split.
+    edges are bounded by its page, so the join on src needs no such split. Both are merge joins, as edges
+    pack well in files, and Spark would take them for small enough to copy to all workers.
     """
-    src = ids.select(F.col("page").alias("src"), F.col("id").alias("src_id"))
+    src = ids.select(F.col("page").alias("src"), F.col("id").alias("src_id")).hint("merge")
     dst = ids.select(F.col("page").alias("dst"), F.col("id").alias("dst_id"))
     hot = F.broadcast(hot_keys(edges, "dst", partitions).select("dst"))
     hot_ids = F.broadcast(dst.join(hot, "dst").checkpoint(eager=True))
     hot_edges = edges.join(hot_ids, "dst").select("src", "dst_id")
-    cold_edges = edges.join(hot_ids, "dst", "left_anti").join(dst, "dst").select("src", "dst_id")
+    cold_edges = edges.join(hot_ids, "dst", "left_anti").join(dst.hint("merge"), "dst").select("src", "dst_id")
     return hot_edges.unionByName(cold_edges).join(src, "src").select("src_id", "dst_id")
 
 

@@ -98,3 +98,12 @@ def test_converging_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
     G.pagerank_until_converged(vertices, edges)
     assert len(plans) > 1 and not any("BroadcastExchange" in "".join(outside_caches(plan)) for plan in plans)
+
+
+def test_edges_and_ids_meet_without_the_driver(spark):
+    from cirrus.operators import matrix as M
+
+    ids = spark.createDataFrame([("a", 0), ("b", 1)], "page string, id long")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    plan = plan_text(M.encode_edges(edges, ids))
+    assert plan.count("SortMergeJoin") == 2  # on dst and on src; only the few hubs are copied to all workers
