@@ -241,4 +241,4 @@ def pagerank_by_matrix(
 
 def decode_ids(vector: DataFrame, ids: DataFrame) -> DataFrame:
     """(page, id, rank): names restored on id-keyed ranks."""
-    return ids.join(vector, "id").select("page", "id", "rank")
+    return ids.join(vector.hint("merge"), "id").select("page", "id", "rank")

@@ -107,3 +107,11 @@ def test_edges_and_ids_meet_without_the_driver(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
     plan = plan_text(M.encode_edges(edges, ids))
     assert plan.count("SortMergeJoin") == 2  # on dst and on src; only the few hubs are copied to all workers
+
+
+def test_names_and_ranks_meet_without_the_driver(spark):
+    from cirrus.operators import matrix as M
+
+    ids = spark.createDataFrame([("a", 0), ("b", 1)], "page string, id long")
+    vector = spark.range(2).selectExpr("id", "0.5D as rank")
+    assert "Broadcast" not in plan_text(M.decode_ids(vector, ids))
