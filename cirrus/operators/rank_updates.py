@@ -15,7 +15,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cirrus.operators.graph import ALPHA, RoundFiles, dangling_pages, pagerank_until_converged, weighted_edges
+from cirrus.operators.graph import (
+    ALPHA,
+    RoundFiles,
+    ShufflePartitions,
+    dangling_pages,
+    loop_partitions,
+    pagerank_until_converged,
+    weighted_edges,
+)
 
 TOLERANCE = 2e-7
 #: Links that a change is passed on along before the state is stored and looked at again.
@@ -67,20 +75,33 @@ def with_added(state: DataFrame, edges: DataFrame, new_vertices: DataFrame, new_
 def settle(state: DataFrame, edges: DataFrame, alpha: float = ALPHA, tolerance: float = TOLERANCE) -> DataFrame:
     """Push until no page has an r above `tolerance`. Only links of pages above it are followed.
 
-    States go to the shared checkpoint folder. The number of turns grows with the logarithm of the largest r.
+    States go to the shared checkpoint folder. The number of turns grows with the logarithm of the largest r. The links
+    are partitioned and sorted on their source once, and what pages pass on comes to them, so no turn moves a link.
     """
-    weighted = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    store, turn = RoundFiles(state.sparkSession, "pushed-ranks"), 0
+    partitions = loop_partitions(edges.count())
+    weighted = weighted_edges(edges, partitions).sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    weighted.count()  # cached first, so that every turn's plan sees its partitioning
+    with ShufflePartitions(state.sparkSession, partitions):
+        state = _settled(state, weighted, alpha, tolerance)
+    weighted.unpersist()
+    return state
+
+
+def _settled(state: DataFrame, weighted: DataFrame, alpha: float, tolerance: float) -> DataFrame:
+    store, turn, flows = RoundFiles(state.sparkSession, "pushed-ranks"), 0, []
     while True:
         left = Observation(f"left-{turn}")
         state = store(turn, state.observe(left, F.count(F.when(F.abs("r") > tolerance, 1)).alias("pages")))
+        for flow in flows:
+            flow.unpersist()
         if not left.get["pages"]:
-            weighted.unpersist()
             return state
         flow = state.filter(F.abs("r") > tolerance).select("page", "r")
-        moved = [state, flow.select("page", F.col("r").alias("x"), (-F.col("r")).alias("r"))]
+        moved, flows = [state, flow.select("page", F.col("r").alias("x"), (-F.col("r")).alias("r"))], []
         for step in range(STEPS):
-            flow = _passed_on(flow, weighted, alpha)
+            # kept, as both the next step and the new state read it
+            flow = _passed_on(flow, weighted.hint("merge"), alpha).persist(StorageLevel.MEMORY_AND_DISK)
+            flows.append(flow)
             settled = step < STEPS - 1  # it is passed on further in this turn
             moved.append(flow.select("page", F.col("r").alias("x"), F.lit(0.0).alias("r")) if settled else flow.select("page", F.lit(0.0).alias("x"), "r"))
         state, turn = _added(*moved), turn + 1

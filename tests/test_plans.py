@@ -115,3 +115,14 @@ def test_names_and_ranks_meet_without_the_driver(spark):
     ids = spark.createDataFrame([("a", 0), ("b", 1)], "page string, id long")
     vector = spark.range(2).selectExpr("id", "0.5D as rank")
     assert "Broadcast" not in plan_text(M.decode_ids(vector, ids))
+
+
+def test_links_are_followed_once_for_each_step_of_an_update(spark, monkeypatch):
+    from cirrus.operators import graph as G
+    from cirrus.operators import rank_updates as U
+
+    plans, store = [], G.RoundFiles.__call__
+    monkeypatch.setattr(G.RoundFiles, "__call__", lambda self, k, state: plans.append(plan_text(state)) or store(self, k, state))
+    state = spark.createDataFrame([("a", 0.0, 1.0), ("b", 0.0, 1.0)], "page string, x double, r double")
+    U.settle(state, spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string"), tolerance=0.1)
+    assert len(plans) > 1 and not any("Join" in "".join(outside_caches(plan)) for plan in plans)
